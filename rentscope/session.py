@@ -42,12 +42,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory. Jobs never
-    fall back to a machine-local folder; callers that run without one (tests) set it first.
+    Read from the context's checkpoint directory (set from ``spark.checkpoint.dir`` or by
+    ``setCheckpointDir``). Jobs never fall back to a machine-local folder; callers that run
+    without one (tests) set it first.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError("no shared work folder: set spark.checkpoint.dir for this session")
     return root.rstrip("/")

@@ -193,3 +193,67 @@ def current_rows(curated: DataFrame) -> DataFrame:
     latest = (curated.select("dataset", "snapshot_date")
               .groupBy("dataset").agg(F.max("snapshot_date").alias("snapshot_date")))
     return curated.join(latest, ["dataset", "snapshot_date"], "left_semi").select(*curated.columns)
+
+
+# ---- data-dependent schemas ---------------------------------------------------------------
+
+def non_null_counts(df: DataFrame) -> DataFrame:
+    """(column_name, non_null, dropped): one aggregate pass counts non-NULL values per column.
+
+    ``dropped`` is true when a column is NULL in every row of a non-empty input; an empty
+    input drops nothing.
+    """
+    aggs = [F.count(F.lit(1)).alias("__rows")] + [
+        F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(df.columns)]
+    counts = df.agg(*aggs)
+    names = F.create_map(*[x for i, c in enumerate(df.columns)
+                           for x in (F.lit(f"n{i}"), F.lit(c))])
+    long = counts.unpivot(["__rows"], [f"n{i}" for i in range(len(df.columns))], "slot", "non_null")
+    return long.select(
+        F.element_at(names, F.col("slot")).alias("column_name"),
+        F.col("non_null").cast("bigint"),
+        ((F.col("non_null") == 0) & (F.col("__rows") > 0)).alias("dropped"))
+
+
+def drop_null_fields(df: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Drop the columns that are NULL in every row (not rows); ``keep`` are never dropped."""
+    keep = set(keep)
+    dropped = {r["column_name"] for r in non_null_counts(df).where("dropped").collect()}
+    return df.select(*[F.col(f"`{c}`") for c in df.columns if c not in dropped or c in keep])
+
+
+def resolve_mixed_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Turn a text column holding both whole numbers and other text into a struct.
+
+    One aggregate counts, per candidate column, the values that are whole numbers (digits
+    after trimming) and those that are not. A column with both kinds becomes
+    ``struct<long: bigint, string: string>`` with exactly one field set (NULL stays a NULL
+    struct); a column of one kind, or of a non-text type, is left as it is.
+    """
+    cands = [f.name for f in df.schema.fields
+             if isinstance(f.dataType, T.StringType) and (columns is None or f.name in columns)]
+    if not cands:
+        return df
+    aggs = []
+    for i, c in enumerate(cands):
+        whole = whole_number_to_long(F.col(f"`{c}`"), signed=False)
+        aggs.append(F.count(whole).alias(f"w{i}"))
+        aggs.append(F.count(F.when(whole.isNull(), F.col(f"`{c}`"))).alias(f"o{i}"))
+    row = df.agg(*aggs).first()
+    mixed = {c for i, c in enumerate(cands) if row[f"w{i}"] > 0 and row[f"o{i}"] > 0}
+    out = []
+    for c in df.columns:
+        if c in mixed:
+            v = F.col(f"`{c}`")
+            whole = whole_number_to_long(v, signed=False)
+            out.append(F.when(v.isNotNull(), F.struct(
+                whole.alias("long"), F.when(whole.isNull(), v).alias("string"))).alias(c))
+        else:
+            out.append(F.col(f"`{c}`"))
+    return df.select(*out)
+
+
+def curated_schema_struct():
+    """The declared curated schema (for empty results)."""
+    from rentscope.schema import curated_schema
+    return curated_schema()

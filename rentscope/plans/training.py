@@ -212,3 +212,49 @@ def select_model_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def listings_to_json_records(spark: SparkSession, folder: str) -> DataFrame:
     return FE.to_json_records(prepare_training_frame(spark, folder))
+
+
+def drop_non_features(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.drop_non_features(current_listings(spark, folder))
+
+
+def select_columns_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    from rentscope.plans.listings import curated_listings
+    return FE.columns_by_type(spark, curated_listings(spark, folder).schema)
+
+
+def feature_column_means(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.column_means(current_listings(spark, folder))
+
+
+def impute_mean_fill(spark: SparkSession, folder: str) -> DataFrame:
+    current = current_listings(spark, folder)
+    fills = FE.fill_values(FE.fitted_means(current))
+    cols = ("square_feet", "monthly_price", "weekly_price")
+    return FE.apply_fills(current, {c: fills[c] for c in cols}).select("id", "dataset", *cols)
+
+
+def impute_truncated_mean_fill(spark: SparkSession, folder: str) -> DataFrame:
+    current = current_listings(spark, folder)
+    fills = FE.fill_values(FE.fitted_means(current))
+    cols = ("host_response_rate", "security_deposit", "review_scores_value", "cleaning_fee",
+            "host_total_listings_count")
+    return FE.apply_fills(current, {c: fills[c] for c in cols}).select("id", "dataset", *cols)
+
+
+def impute_room_counts(spark: SparkSession, folder: str) -> DataFrame:
+    current = current_listings(spark, folder)
+    cols = ("beds", "bedrooms", "bathrooms")
+    return FE.apply_fills(current, {c: 1.0 for c in cols}).select("id", "dataset", *cols)
+
+
+def build_category_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    return FE.category_dictionary(current_listings(spark, folder))
+
+
+def encode_categorical_features(spark: SparkSession, folder: str) -> DataFrame:
+    current = current_listings(spark, folder)
+    labels = FE.dictionary_labels(FE.category_dictionary(current))
+    return FE.encode_with_dictionary(current, labels).select(
+        "id", "dataset", "neighbourhood_group_cleansed", "property_type", "room_type", "bed_type",
+        "cancellation_policy")

@@ -78,3 +78,22 @@ def write_marker(spark: SparkSession, path: str, text: str = "done") -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def list_partitions(spark: SparkSession, root: str, depth: int) -> list[dict[str, str]]:
+    """Hive-style partition folders ``k1=v1/k2=v2/...`` under ``root``, ``depth`` levels deep."""
+    from urllib.parse import unquote
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    level = [(p, {})]
+    for _ in range(depth):
+        nxt = []
+        for path, parts in level:
+            for st in fs.listStatus(path):
+                name = st.getPath().getName()
+                if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
+                    k, v = name.split("=", 1)
+                    nxt.append((st.getPath(), {**parts, k: unquote(v)}))
+        level = nxt
+    return [parts for _, parts in level]

@@ -30,6 +30,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v, digits: int):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

@@ -17,12 +17,19 @@ from rentscope.operators.curate import drop_null_fields
 from rentscope.schema import PARTITION_COLUMNS, curated_schema
 
 
-def write_curated(df: DataFrame, root: str, drop_null_columns: bool = False) -> None:
+def write_curated(df: DataFrame, root: str, drop_null_columns: bool = False,
+                  rebalance: bool = True) -> None:
     """Write curated rows; with ``drop_null_columns`` the files omit all-NULL columns.
 
     Dropping costs one extra aggregate pass over ``df``; the partition columns always stay.
+    ``rebalance`` groups rows by snapshot before writing (the ``REBALANCE`` hint), so each
+    task writes few snapshot folders; adaptive execution splits a very large snapshot into
+    several tasks of the advisory size and merges small ones, avoiding both a hot task and
+    a file per task per folder.
     """
     out = drop_null_fields(df, keep=PARTITION_COLUMNS) if drop_null_columns else df
+    if rebalance:
+        out = out.hint("rebalance", *PARTITION_COLUMNS)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITION_COLUMNS).parquet(root))
 

@@ -13,6 +13,9 @@ recomputes from those files, not from the raw input.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,8 @@ from rentscope.session import input_key, work_dir
 from rentscope.sources import storage
 from rentscope.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BUDGET_S = 60.0
 DEFAULT_SEED = 1
 DEFAULT_RATIO = 0.8
@@ -52,7 +57,16 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     if storage.exists(spark, f"{store}/_COMPLETE"):
         return store
 
-    current = current_listings(spark, folder, run_date)
+    clock = time.monotonic()
+
+    def phase(name: str) -> None:
+        nonlocal clock
+        now = time.monotonic()
+        log.info("training %s: %.2fs", name, now - clock)
+        clock = now
+
+    current_listings(spark, folder, run_date).write.mode("overwrite").parquet(f"{store}/current")
+    current = spark.read.parquet(f"{store}/current")
     fills = FE.fill_values(FE.fitted_means(current))
     labels = FE.dictionary_labels(FE.category_dictionary(current))
     prep = MO.preparation_stages(fills, labels)
@@ -69,12 +83,15 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     vectors = FE.with_fold(vectors, folds, seed)
     vectors.write.mode("overwrite").parquet(f"{store}/train_vectors")
     train_vec = spark.read.parquet(f"{store}/train_vectors").cache()
+    phase("prepare")
 
     candidates = MO.default_candidates(MO.max_bins(labels), seed)
     fitted = MO.search(train_vec, candidates, folds, budget_s, max_models)
+    phase(f"search ({len(fitted)} candidates)")
     MO.out_of_fold(train_vec, fitted, folds).write.mode("overwrite").parquet(f"{store}/oof")
     oof = spark.read.parquet(f"{store}/oof")
 
+    phase("out-of-fold predictions")
     scores = MO.cv_scores(oof, fitted)
     scores.write.mode("overwrite").parquet(f"{store}/candidates")
     scores = spark.read.parquet(f"{store}/candidates")
@@ -85,6 +102,7 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     frame = MO.stack_frame(oof, base_ids).cache()
     combiner, stack_cv, _ = MO.choose_combiner(frame, base_ids, best_base, folds)
     weights = list(combiner.weights)
+    phase("stack")
 
     stack_rows = [(b, cv[b][0], w, cv[b][1]) for b, w in zip(base_ids, weights)]
     stack_rows.append(("stacked", "stacked", None, stack_cv))
@@ -102,11 +120,13 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
         scored = s if scored is None else scored.unionByName(s)
     board = MO.rank_models(MO.regression_metrics(scored), families)
     board.write.mode("overwrite").parquet(f"{store}/leaderboard")
+    phase("leaderboard")
     best_id = spark.read.parquet(f"{store}/leaderboard").where("rank = 1").first()["model_id"]
     pipelines[best_id].write().overwrite().save(f"{store}/best_model")
     train_vec.unpersist()
     frame.unpersist()
     storage.write_marker(spark, f"{store}/_COMPLETE", best_id)
+    phase("save")
     return store
 
 
@@ -142,10 +162,15 @@ def best_model(spark: SparkSession, folder: str) -> PipelineModel:
     return PipelineModel.load(f"{train(spark, folder)}/best_model")
 
 
+def stored_current(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rows the stored models were trained on."""
+    return spark.read.parquet(f"{train(spark, folder)}/current")
+
+
 def test_rows(spark: SparkSession, folder: str, ratio: float = DEFAULT_RATIO,
               seed: int = DEFAULT_SEED) -> DataFrame:
     """Held-out current rows with a price (repeats kept), as used by the leaderboard."""
-    rows = _labelled(current_listings(spark, folder), ratio, seed)
+    rows = _labelled(stored_current(spark, folder), ratio, seed)
     return rows.where(F.col("side") == "test")
 
 
@@ -158,14 +183,14 @@ def actual_vs_predicted(spark: SparkSession, folder: str) -> DataFrame:
 def predict_listing_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Every current row (NULL prices included) scored by the saved best model."""
     model = best_model(spark, folder)
-    return model.transform(current_listings(spark, folder)).select(
+    return model.transform(stored_current(spark, folder)).select(
         "id", F.col(LABEL_COLUMN).cast("double").alias("price"),
         F.col("prediction").cast("double").alias("prediction"))
 
 
 def segment_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     model = best_model(spark, folder)
-    scored = model.transform(current_listings(spark, folder))
+    scored = model.transform(stored_current(spark, folder))
     cond = F.lit(True)
     for k in SEGMENT_COLUMNS:
         cond = cond & F.col(k).isNotNull()

@@ -74,7 +74,7 @@ def encode_labels(df: DataFrame, label_codes: DataFrame, columns: Sequence[str]
     A label known only under another column, an unknown, empty or NULL label gives NULL.
     """
     names = names or CODE_NAMES
-    codes = dictionary(label_codes).cache()
+    codes = dictionary(label_codes)
     small = _maybe_broadcast(codes, max_broadcast_rows)
     out = df
     for c in columns:
@@ -112,19 +112,24 @@ def quote_features() -> list[str]:
     return out
 
 
-def fit_quote_model(current: DataFrame, label_codes: DataFrame, seed: int = 1,
-                    num_trees: int = 60, max_depth: int = 12) -> PipelineModel:
-    """A random forest on the ten form fields of current rows with a price.
+def quote_training_rows(current: DataFrame, label_codes: DataFrame) -> DataFrame:
+    """Current rows with a price: the ten form fields, their label codes and the label."""
+    cols = [*FORM_COLUMNS, *CODE_NAMES.values(), "label"]
+    return (encode_labels(current.where(F.col("price").isNotNull()), label_codes)
+            .withColumn("label", F.col("price").cast("double")).select(*cols))
 
-    Fills are fitted on current rows (room counts 1.0; fee and counts their mean, cut to a
+
+def fit_quote_model(rows: DataFrame, seed: int = 1, num_trees: int = 40, max_depth: int = 10
+                    ) -> PipelineModel:
+    """A random forest on the ten form fields of ``quote_training_rows``.
+
+    Fills are fitted on those rows (room counts 1.0; fee and counts their mean, cut to a
     whole number); labels are coded through the frozen dictionary, and a label it lacks
     gets a code of its own. The returned pipeline takes coded request rows.
     """
-    means = FE.fitted_means(current, ("cleaning_fee", "accommodates", "guests_included"))
+    means = FE.fitted_means(rows, ("cleaning_fee", "accommodates", "guests_included"))
     fills = {"bedrooms": 1.0, "beds": 1.0, "bathrooms": 1.0,
              **{c: FE.truncate(v) for c, v in means.items()}}
-    rows = (encode_labels(current.where(F.col("price").isNotNull()), label_codes)
-            .withColumn("label", F.col("price").cast("double")))
     prep = [SQLTransformer(statement=quote_fill_statement(fills)),
             VectorAssembler(inputCols=quote_features(), outputCol="q_features")]
     prepared = PipelineModel(stages=prep).transform(rows)

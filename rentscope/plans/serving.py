@@ -28,7 +28,11 @@ def quote_model(spark: SparkSession, folder: str) -> PipelineModel:
     """Load the stored quote model once (fitting and saving it first if there is none)."""
     path = quote_model_path(spark, folder)
     if not storage.exists(spark, f"{path}/metadata"):
-        model = Q.fit_quote_model(current_listings(spark, folder), label_codes(spark, folder))
+        # Training rows are written once: the fit reads them several times.
+        rows_path = f"{path}_rows"
+        Q.quote_training_rows(current_listings(spark, folder), label_codes(spark, folder)).write \
+            .mode("overwrite").parquet(rows_path)
+        model = Q.fit_quote_model(spark.read.parquet(rows_path))
         model.write().overwrite().save(path)
     return PipelineModel.load(path)
 

@@ -80,8 +80,32 @@ def write_marker(spark: SparkSession, path: str, text: str = "done") -> None:
         out.close()
 
 
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Make a folder written at ``staging`` visible at ``final`` by one rename.
+
+    If ``final`` already exists (another run published first), the staging copy, which
+    this run created, is removed and the existing folder is kept.
+    """
+    fs, s = _fs(spark, staging)
+    _, f = _fs(spark, final)
+    if fs.exists(f):
+        fs.delete(s, True)
+        return
+    fs.mkdirs(f.getParent())
+    if not fs.rename(s, f):
+        if fs.exists(f):
+            fs.delete(s, True)
+        else:
+            raise RuntimeError(f"could not publish {staging} as {final}")
+
+
 def list_partitions(spark: SparkSession, root: str, depth: int) -> list[dict[str, str]]:
-    """Hive-style partition folders ``k1=v1/k2=v2/...`` under ``root``, ``depth`` levels deep."""
+    """Hive-style partition folders ``k1=v1/k2=v2/...`` under ``root``, ``depth`` levels deep.
+
+    A NULL partition value is returned as None."""
     from urllib.parse import unquote
     fs, p = _fs(spark, root)
     if not fs.exists(p):
@@ -94,6 +118,7 @@ def list_partitions(spark: SparkSession, root: str, depth: int) -> list[dict[str
                 name = st.getPath().getName()
                 if st.isDirectory() and "=" in name and not name.startswith(("_", ".")):
                     k, v = name.split("=", 1)
-                    nxt.append((st.getPath(), {**parts, k: unquote(v)}))
+                    value = None if v == HIVE_NULL else unquote(v)
+                    nxt.append((st.getPath(), {**parts, k: value}))
         level = nxt
     return [parts for _, parts in level]

@@ -41,7 +41,7 @@ def curated_store(spark: SparkSession, folder: str, run_date: str | None = None)
     The store is written to a private folder and published with one rename.
     """
     rd = run_date or today()
-    key = f"{input_key(table_path(folder, 'listings_raw'))}-{rd}"
+    key = f"{input_key(spark, table_path(folder, 'listings_raw'))}-{rd}"
     root = work_dir(spark, "curated_store", key)
     if not storage.exists(spark, f"{root}/_COMPLETE"):
         staging = f"{root}.{uuid.uuid4().hex}.tmp"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import quotes as Q
 from rentscope.plans.listings import current_listings
-from rentscope.plans.training import model_store
+from rentscope.session import input_key, work_dir
 from rentscope.sources import storage
-from rentscope.sources.tables import read_table
+from rentscope.sources.tables import read_table, table_path
 
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,20 +23,26 @@ def quote_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_model_path(spark: SparkSession, folder: str) -> str:
-    return f"{model_store(spark, folder)}/quote_model"
+    key = input_key(spark, table_path(folder, "listings_raw"), table_path(folder, "label_codes"))
+    return work_dir(spark, "quote_models", key)
 
 
 def quote_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """Load the stored quote model once (fitting and saving it first if there is none)."""
+    """Load the stored quote model once (fitting and saving it first if there is none).
+
+    The training rows and the model are written to a private folder and published with one
+    rename, so a reader never sees half a model.
+    """
     path = quote_model_path(spark, folder)
-    if not storage.exists(spark, f"{path}/metadata"):
+    if not storage.exists(spark, f"{path}/_COMPLETE"):
+        work = f"{path}.{uuid.uuid4().hex}.tmp"
         # Training rows are written once: the fit reads them several times.
-        rows_path = f"{path}_rows"
         Q.quote_training_rows(current_listings(spark, folder), label_codes(spark, folder)).write \
-            .mode("overwrite").parquet(rows_path)
-        model = Q.fit_quote_model(spark.read.parquet(rows_path))
-        model.write().overwrite().save(path)
-    return PipelineModel.load(path)
+            .parquet(f"{work}/rows")
+        Q.fit_quote_model(spark.read.parquet(f"{work}/rows")).write().save(f"{work}/model")
+        storage.write_marker(spark, f"{work}/_COMPLETE")
+        storage.publish(spark, work, path)
+    return PipelineModel.load(f"{path}/model")
 
 
 def parse_quote_requests(spark: SparkSession, folder: str) -> DataFrame:

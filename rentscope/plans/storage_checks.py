@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from rentscope.sources.tables import table_path
 
 
 def _store(spark: SparkSession, folder: str, name: str) -> str:
-    return work_dir(spark, name, input_key(table_path(folder, "listings_raw")))
+    return work_dir(spark, name, input_key(spark, table_path(folder, "listings_raw")))
 
 
 def staged_text_rows(staged: DataFrame) -> DataFrame:
@@ -70,6 +72,6 @@ def resolve_mixed_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_result_csv(spark: SparkSession, folder: str) -> DataFrame:
     result = M.segment_average_price(current_listings(spark, folder))
-    path = f"{_store(spark, folder, 'exports')}/segment_average_price"
+    path = f"{_store(spark, folder, 'exports')}/segment_average_price/run={uuid.uuid4().hex}"
     export_csv(result, path)
     return read_export(spark, path, result)

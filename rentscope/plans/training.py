@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,7 @@ DEFAULT_FOLDS = 3
 
 def model_store(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                 budget_s: float = DEFAULT_BUDGET_S, max_models: int | None = None) -> str:
-    key = input_key(table_path(folder, "listings_raw"))
+    key = input_key(spark, table_path(folder, "listings_raw"))
     tag = f"seed{seed}-b{int(budget_s)}-m{max_models or 'all'}"
     return work_dir(spark, "models", key, tag)
 
@@ -56,6 +57,8 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     store = model_store(spark, folder, seed, budget_s, max_models)
     if storage.exists(spark, f"{store}/_COMPLETE"):
         return store
+    # Everything is built in a private folder and published with one rename at the end.
+    work = f"{store}.{uuid.uuid4().hex}.tmp"
 
     clock = time.monotonic()
 
@@ -65,8 +68,8 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
         log.info("training %s: %.2fs", name, now - clock)
         clock = now
 
-    current_listings(spark, folder, run_date).write.mode("overwrite").parquet(f"{store}/current")
-    current = spark.read.parquet(f"{store}/current")
+    current_listings(spark, folder, run_date).write.parquet(f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
     fills = FE.fill_values(FE.fitted_means(current))
     labels = FE.dictionary_labels(FE.category_dictionary(current))
     prep = MO.preparation_stages(fills, labels)
@@ -81,20 +84,20 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
                .select(F.monotonically_increasing_id().alias("row_id"), "id", "label",
                        MO.TREE_FEATURES, MO.LINEAR_FEATURES))
     vectors = FE.with_fold(vectors, folds, seed)
-    vectors.write.mode("overwrite").parquet(f"{store}/train_vectors")
-    train_vec = spark.read.parquet(f"{store}/train_vectors").cache()
+    vectors.write.parquet(f"{work}/train_vectors")
+    train_vec = spark.read.parquet(f"{work}/train_vectors").cache()
     phase("prepare")
 
     candidates = MO.default_candidates(MO.max_bins(labels), seed)
     fitted = MO.search(train_vec, candidates, folds, budget_s, max_models)
     phase(f"search ({len(fitted)} candidates)")
-    MO.out_of_fold(train_vec, fitted, folds).write.mode("overwrite").parquet(f"{store}/oof")
-    oof = spark.read.parquet(f"{store}/oof")
+    MO.out_of_fold(train_vec, fitted, folds).write.parquet(f"{work}/oof")
+    oof = spark.read.parquet(f"{work}/oof")
 
     phase("out-of-fold predictions")
     scores = MO.cv_scores(oof, fitted)
-    scores.write.mode("overwrite").parquet(f"{store}/candidates")
-    scores = spark.read.parquet(f"{store}/candidates")
+    scores.write.parquet(f"{work}/candidates")
+    scores = spark.read.parquet(f"{work}/candidates")
     base_ids = MO.best_per_family(scores)
     by_id = {f.candidate.model_id: f for f in fitted}
     cv = {r["model_id"]: (r["family"], r["cv_rmse"]) for r in scores.collect()}
@@ -107,7 +110,7 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     stack_rows = [(b, cv[b][0], w, cv[b][1]) for b, w in zip(base_ids, weights)]
     stack_rows.append(("stacked", "stacked", None, stack_cv))
     spark.createDataFrame(stack_rows, "model_id string, family string, weight double, cv_rmse double"
-                          ).write.mode("overwrite").parquet(f"{store}/stack")
+                          ).write.parquet(f"{work}/stack")
 
     pipelines = {f.candidate.model_id: MO.pipeline(full_prep, f.final) for f in fitted}
     pipelines["stacked"] = MO.stacked_pipeline(full_prep, [by_id[b] for b in base_ids], combiner)
@@ -119,13 +122,14 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
                                            F.col("prediction").cast("double").alias("prediction"))
         scored = s if scored is None else scored.unionByName(s)
     board = MO.rank_models(MO.regression_metrics(scored), families)
-    board.write.mode("overwrite").parquet(f"{store}/leaderboard")
+    board.write.parquet(f"{work}/leaderboard")
     phase("leaderboard")
-    best_id = spark.read.parquet(f"{store}/leaderboard").where("rank = 1").first()["model_id"]
-    pipelines[best_id].write().overwrite().save(f"{store}/best_model")
+    best_id = spark.read.parquet(f"{work}/leaderboard").where("rank = 1").first()["model_id"]
+    pipelines[best_id].write().save(f"{work}/best_model")
     train_vec.unpersist()
     frame.unpersist()
-    storage.write_marker(spark, f"{store}/_COMPLETE", best_id)
+    storage.write_marker(spark, f"{work}/_COMPLETE", best_id)
+    storage.publish(spark, work, store)
     phase("save")
     return store
 
@@ -204,8 +208,8 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the best model to a new folder, load it back and score the test rows with both."""
     store = train(spark, folder)
     in_memory = PipelineModel.load(f"{store}/best_model")
-    target = f"{store}/reloaded_check"
-    in_memory.write().overwrite().save(target)
+    target = work_dir(spark, "model_copies", uuid.uuid4().hex)
+    in_memory.write().save(target)
     loaded = PipelineModel.load(target)
     rows = test_rows(spark, folder)
     before = in_memory.transform(rows).select(

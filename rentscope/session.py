@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -60,18 +59,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rentscope", *[p.strip("/") for p in parts]])
 
 
-def input_key(*paths: str) -> str:
-    """A short, stable key for a set of input files: their paths, sizes and change times.
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """A short, stable key for a set of input files: their paths, sizes and change times
+    (read through the cluster's file system).
 
     Stored outputs (curated tables, models, manifests) live under this key, so a rerun over
     the same input finds them and a changed input starts afresh.
     """
+    from rentscope.sources.storage import fingerprint
     h = hashlib.sha1()
     for p in paths:
-        h.update(p.encode())
-        try:
-            st = os.stat(p)
-            h.update(f":{st.st_size}:{int(st.st_mtime)}".encode())
-        except OSError:
-            pass
+        h.update(f"{p}|{fingerprint(spark, p)}|".encode())
     return h.hexdigest()[:16]

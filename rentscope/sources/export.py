@@ -9,9 +9,11 @@ EXPORT_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UT
                   "ignoreTrailingWhiteSpace": "false"}
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header; NULL is an empty field, text is quoted as needed."""
-    df.write.mode("overwrite").options(**EXPORT_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header; NULL is an empty field, text is quoted as needed.
+
+    By default an existing ``path`` is an error; pass ``mode`` to choose otherwise."""
+    df.write.mode(mode).options(**EXPORT_OPTIONS).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:

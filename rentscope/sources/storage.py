@@ -22,22 +22,29 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def move(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` (creating the parent of ``dst``); False if ``src`` is absent."""
+    """Rename ``src`` to ``dst`` (creating the parent of ``dst``); False if ``src`` is absent.
+
+    An existing ``dst`` is never overwritten: both existing means the store is inconsistent,
+    and the move fails instead of deleting either copy.
+    """
     fs, s = _fs(spark, src)
     if not fs.exists(s):
         return False
     _, d = _fs(spark, dst)
-    fs.mkdirs(d.getParent())
     if fs.exists(d):
-        fs.delete(d, True)
+        raise RuntimeError(f"both {src} and {dst} exist; refusing to overwrite")
+    fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created earlier in the same run (e.g. a superseded copy)."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and change time of a file or folder (recursive size), or '' if it is absent."""
     fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    if not fs.exists(p):
+        return ""
+    st = fs.getFileStatus(p)
+    size = fs.getContentSummary(p).getLength()
+    return f"{size}:{st.getModificationTime()}"
 
 
 def list_files(spark: SparkSession, root: str, suffix: str = "") -> list[str]:

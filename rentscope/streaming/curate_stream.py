@@ -47,7 +47,7 @@ def curate_listings_incremental(spark: SparkSession, folder: str, run_date: str
                                 ) -> DataFrame:
     """Curate the landed listings table as a stream (resuming from its checkpoint)."""
     raw_path = table_path(folder, "listings_raw")
-    store = work_dir(spark, "curate_stream", input_key(raw_path))
+    store = work_dir(spark, "curate_stream", input_key(spark, raw_path))
     schema = spark.read.parquet(raw_path).schema
     return curate_available(spark, table_glob(folder, "listings_raw"), f"{store}/curated",
                             f"{store}/checkpoint", run_date or today(), schema)

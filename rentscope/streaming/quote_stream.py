@@ -9,6 +9,8 @@ answers are written per batch id, so a retried batch replaces its own answers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,11 +64,11 @@ def quote_available(spark: SparkSession, source: str, schema, model: PipelineMod
 def quote_prices_stream(spark: SparkSession, folder: str) -> DataFrame:
     req_path = table_path(folder, "quote_requests")
     store = work_dir(spark, "quote_stream",
-                     input_key(req_path, table_path(folder, "listings_raw")))
+                     input_key(spark, req_path, table_path(folder, "listings_raw")))
     model = quote_model(spark, folder)
-    segment_average_price(current_listings(spark, folder)).write.mode("overwrite").parquet(
-        f"{store}/segment_averages")
-    averages = spark.read.parquet(f"{store}/segment_averages")
+    run = f"{store}/segment_averages/run={uuid.uuid4().hex}"
+    segment_average_price(current_listings(spark, folder)).write.parquet(run)
+    averages = spark.read.parquet(run)
     schema = spark.read.parquet(req_path).schema
     return quote_available(spark, table_glob(folder, "quote_requests"), schema, model, averages,
                            label_codes(spark, folder), store)

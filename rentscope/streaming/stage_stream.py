@@ -72,7 +72,7 @@ def stage_available(spark: SparkSession, source: str, schema, prior: DataFrame,
 def stage_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     raw_path = table_path(folder, "listings_raw")
     store = work_dir(spark, "stage_stream",
-                     input_key(raw_path, table_path(folder, "snapshot_manifest")))
+                     input_key(spark, raw_path, table_path(folder, "snapshot_manifest")))
     schema = spark.read.parquet(raw_path).schema
     return stage_available(spark, table_glob(folder, "listings_raw"), schema,
                            manifest_table(spark, folder), store)

@@ -103,3 +103,22 @@ def preview(current: DataFrame, n: int = 20,
     top = current.select(*columns).orderBy(*order).limit(n)
     return (top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", *columns))
+
+
+def segment_price_trend(history: DataFrame, keys: Sequence[str] = SEGMENT_COLUMNS) -> DataFrame:
+    """Each segment's average price beside its previous snapshot's, per dataset.
+
+    ``history`` is ``segment_price_history`` (one row per dataset, date and segment). The
+    window is partitioned by dataset and segment over those aggregated rows, so a segment
+    holding many listings is still one row per snapshot here.
+    """
+    w = Window.partitionBy("dataset", *keys).orderBy("snapshot_date")
+    prev_price = F.lag("avg_price").over(w)
+    return (history
+            .withColumn("previous_snapshot_date", F.lag("snapshot_date").over(w))
+            .withColumn("previous_avg_price", prev_price)
+            .withColumn("change_pct", F.when(F.col("previous_avg_price") != 0,
+                                             (F.col("avg_price") / F.col("previous_avg_price")
+                                              - 1) * 100))
+            .select("dataset", "snapshot_date", *keys, "avg_price", "n_comparables",
+                    "previous_snapshot_date", "previous_avg_price", "change_pct"))

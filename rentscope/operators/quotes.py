@@ -56,6 +56,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return unique.select("request_id", *cols)
 
 
+def requests_from_json(records: DataFrame, column: str = "json") -> DataFrame:
+    """Quote requests sent as JSON objects (one per row) to the form's text columns.
+
+    Every field is read as text, whatever its JSON type, so the usual parsing rules apply.
+    """
+    fields = ["request_id", *FORM_COLUMNS]
+    schema = ", ".join(f"`{c}` string" for c in fields)
+    parsed = records.select(F.from_json(F.col(column), schema).alias("r")).select("r.*")
+    return parsed.withColumn("request_id", F.col("request_id").cast("bigint"))
+
+
 def dictionary(label_codes: DataFrame) -> DataFrame:
     """Distinct (column_name, label, code) rows of the frozen label dictionary."""
     return label_codes.select("column_name", "label", F.col("code").cast("int")).dropDuplicates(

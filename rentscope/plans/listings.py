@@ -170,3 +170,8 @@ def segment_price_sql(spark: SparkSession, folder: str, values: dict[str, str] |
 
 def preview_listings(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     return M.preview(current_listings(spark, folder), n)
+
+
+def segment_price_trend(spark: SparkSession, folder: str, run_date: str | None = None
+                        ) -> DataFrame:
+    return M.segment_price_trend(M.segment_price_history(curated_listings(spark, folder, run_date)))

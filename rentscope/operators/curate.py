@@ -251,9 +251,3 @@ def resolve_mixed_types(df: DataFrame, columns: Sequence[str] | None = None) ->
         else:
             out.append(F.col(f"`{c}`"))
     return df.select(*out)
-
-
-def curated_schema_struct():
-    """The declared curated schema (for empty results)."""
-    from rentscope.schema import curated_schema
-    return curated_schema()

@@ -112,7 +112,7 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     spark.createDataFrame(stack_rows, "model_id string, family string, weight double, cv_rmse double"
                           ).write.parquet(f"{work}/stack")
 
-    pipelines = {f.candidate.model_id: MO.pipeline(full_prep, f.final) for f in fitted}
+    pipelines = {f.candidate.model_id: MO.single_model_pipeline(full_prep, f.final) for f in fitted}
     pipelines["stacked"] = MO.stacked_pipeline(full_prep, [by_id[b] for b in base_ids], combiner)
     families = spark.createDataFrame(
         [(m, cv[m][0] if m in cv else "stacked") for m in pipelines], "model_id string, family string")

@@ -2,9 +2,11 @@
 
 The model is loaded once per run and the segment averages are computed once per run and
 written to the store (a small table, one row per segment), so each micro-batch only
-parses, scores and joins its own requests. Repeated submissions are dropped by a
-streaming de-duplication on (request_id, submitted_at) whose state the watermark bounds;
-answers are written per batch id, so a retried batch replaces its own answers.
+parses, scores and joins its own requests. A repeated submission is answered once: each
+batch drops request ids already answered by earlier batches (an anti-join that reads only
+the id column of the answer table, so it holds however late a repeat arrives, with no
+streaming state to grow). Answers are written per batch id, so a retried batch replaces
+exactly its own answers.
 """
 
 from __future__ import annotations
@@ -20,15 +22,27 @@ from rentscope.operators.market import segment_average_price
 from rentscope.plans.listings import current_listings
 from rentscope.plans.serving import label_codes, quote_model
 from rentscope.session import apply_job_conf, input_key, work_dir
+from rentscope.sources import storage
 from rentscope.sources.tables import table_path
 from rentscope.streaming import table_glob
 
 ANSWER_SCHEMA = "request_id bigint, prediction double, avg_price double, n_comparables bigint"
 
 
+def answered_ids(spark: SparkSession, output: str, before_epoch: int) -> DataFrame | None:
+    """Request ids answered by batches other than ``before_epoch`` (None if there are none)."""
+    if not storage.exists(spark, output):
+        return None
+    done = spark.read.schema(ANSWER_SCHEMA + ", batch bigint").parquet(output)
+    return done.where(F.col("batch") != before_epoch).select("request_id")
+
+
 def answer_batch(batch: DataFrame, epoch: int, model: PipelineModel, averages: DataFrame,
                  codes: DataFrame, output: str) -> None:
     parsed = Q.parse_requests(batch)
+    done = answered_ids(batch.sparkSession, output, epoch)
+    if done is not None:
+        parsed = parsed.join(done, "request_id", "left_anti")
     scored = model.transform(Q.encode_labels(parsed, codes)).select(
         "request_id", "neighbourhood_group_cleansed", "property_type", "cancellation_policy",
         "bed_type", "prediction")
@@ -38,15 +52,11 @@ def answer_batch(batch: DataFrame, epoch: int, model: PipelineModel, averages: D
 
 def quote_available(spark: SparkSession, source: str, schema, model: PipelineModel,
                     averages: DataFrame, codes: DataFrame, store: str,
-                    watermark: str = "1 day", max_files_per_trigger: int = 1) -> DataFrame:
+                    max_files_per_trigger: int = 1) -> DataFrame:
     """Answer every submitted request the checkpoint has not committed; return all answers."""
     apply_job_conf(spark)
     requests = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-                .parquet(source)
-                # submissions carry no zone; the session zone is UTC
-                .withColumn("event_time", F.col("submitted_at").cast("timestamp"))
-                .withWatermark("event_time", watermark)
-                .dropDuplicates(["request_id", "event_time"]))
+                .parquet(source))
     output = f"{store}/answers"
     q = (requests.writeStream
          .foreachBatch(lambda df, epoch: answer_batch(df, epoch, model, averages, codes, output))

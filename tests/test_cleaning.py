@@ -33,7 +33,8 @@ def test_money_rule(spark, text, expected):
     ("95%", 95.0), ("99.5%", 99.5), (None, None), ("N/A", None), (" 100% ", 100.0), ("0%", 0.0),
 ])
 def test_percent_rule(spark, text, expected):
-    rule = lambda c: CL.plain_decimal_to_float(CL.strip_percent(CL.trim_spaces(c)))
+    def rule(c):
+        return CL.plain_decimal_to_float(CL.strip_percent(CL.trim_spaces(c)))
     assert one_col(spark, [text], rule) == [expected]
 
 
@@ -54,7 +55,8 @@ def test_iso_dates(spark):
 
 
 def test_zipcode_digits_only(spark):
-    rule = lambda c: CL.whole_number_to_long(c, signed=False)
+    def rule(c):
+        return CL.whole_number_to_long(c, signed=False)
     got = one_col(spark, ["30126", " 30126", "30126-4411", "HV 30126", "30126.0", None], rule)
     assert got == [30126, 30126, None, None, None, None]
 

@@ -67,3 +67,37 @@ def test_stage_stream_equals_batch_manifest_across_restarts(spark, scratch):
     zones = {(r.dataset, r.snapshot_date): r.zone for r in manifest.collect()}
     for r in text.select("dataset", "snapshot_date", "zone").distinct().collect():
         assert zones[(r.dataset, r.snapshot_date)] == r.zone
+
+
+def test_quote_stream_answers_each_request_once_across_restarts(spark, scratch):
+    from rentscope.operators.market import segment_average_price
+    from rentscope.plans.listings import current_listings
+    from rentscope.plans.serving import label_codes, quote_model
+    from rentscope.streaming.quote_stream import quote_available
+
+    folder = data_dir("sf0.001")
+    reqs = spark.read.parquet(f"{folder}/quote_requests.parquet")
+    schema = reqs.schema
+    ids = sorted(r.request_id for r in reqs.select("request_id").distinct().collect())
+    half = ids[len(ids) // 2]
+    first = reqs.where(F.col("request_id") < half)
+    # The second file repeats one submission of the first (a double submit landing later)
+    # and carries a made-up new request stamped long before everything else.
+    again = reqs.where(F.col("request_id") == ids[0])
+    late = (reqs.where(F.col("request_id") == ids[0])
+            .withColumn("request_id", F.lit(ids[-1] + 1).cast("bigint"))
+            .withColumn("submitted_at", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz")))
+    second = reqs.where(F.col("request_id") >= half).unionByName(again).unionByName(late)
+    landing, store = f"{scratch}/requests", f"{scratch}/store"
+    os.makedirs(landing, exist_ok=True)
+    model = quote_model(spark, folder)
+    averages = segment_average_price(current_listings(spark, folder))
+    codes = label_codes(spark, folder)
+    for i, part in enumerate([first, second]):
+        tmp = f"{scratch}/tmp{i}"
+        part.coalesce(1).write.parquet(tmp)
+        for j, f in enumerate(glob.glob(f"{tmp}/*.parquet")):
+            shutil.move(f, f"{landing}/requests-{i}-{j}.parquet")
+        answers = quote_available(spark, landing, schema, model, averages, codes, store)
+    got = [r.request_id for r in answers.collect()]
+    assert sorted(got) == ids + [ids[-1] + 1]

@@ -126,6 +126,7 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     phase("leaderboard")
     best_id = spark.read.parquet(f"{work}/leaderboard").where("rank = 1").first()["model_id"]
     pipelines[best_id].write().save(f"{work}/best_model")
+    pipelines["stacked"].write().save(f"{work}/stacked_model")
     train_vec.unpersist()
     frame.unpersist()
     storage.write_marker(spark, f"{work}/_COMPLETE", best_id)
@@ -161,6 +162,11 @@ def stack_best_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{store}/stack")
 
 
+def stacked_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The saved stack: preparation, the best model of each family and the combiner."""
+    return PipelineModel.load(f"{train(spark, folder)}/stacked_model")
+
+
 def best_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved rank 1 model, loaded once."""
     return PipelineModel.load(f"{train(spark, folder)}/best_model")
@@ -210,7 +216,8 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     in_memory = PipelineModel.load(f"{store}/best_model")
     target = work_dir(spark, "model_copies", uuid.uuid4().hex)
     in_memory.write().save(target)
-    loaded = PipelineModel.load(target)
+    # Loaded through a separate session: the folder alone must be enough to score.
+    loaded = PipelineModel.read().session(spark.newSession()).load(target)
     rows = test_rows(spark, folder)
     before = in_memory.transform(rows).select(
         *rows.columns, F.col("prediction").cast("double").alias("prediction_before"))

@@ -105,3 +105,11 @@ def test_regression_metrics_rmsle_null_below_minus_one(spark):
     got = {r.model_id: r for r in MO.regression_metrics(df).collect()}
     assert got["m"].rmsle is None and got["m"].mse == pytest.approx(1.0)
     assert got["n"].rmsle == 0.0 and got["n"].n_test == 1
+
+
+def test_stack_is_saved_as_one_artifact(spark, folder):
+    model = training.stacked_model(spark, folder)
+    rows = training.test_rows(spark, folder)
+    scored = model.transform(rows)
+    board = {r.model_id: r.rmse for r in training.train_price_model(spark, folder).collect()}
+    assert rmse(scored, "prediction", "label") == pytest.approx(board["stacked"], rel=1e-6)

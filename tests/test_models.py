@@ -113,3 +113,26 @@ def test_stack_is_saved_as_one_artifact(spark, folder):
     scored = model.transform(rows)
     board = {r.model_id: r.rmse for r in training.train_price_model(spark, folder).collect()}
     assert rmse(scored, "prediction", "label") == pytest.approx(board["stacked"], rel=1e-6)
+
+
+def test_top_models_head_is_the_saved_model(spark, folder):
+    top = training.top_models(spark, folder, k=3).collect()
+    board = training.train_price_model(spark, folder).orderBy("rmse", "model_id").collect()
+    assert [r.model_id for r in top] == [r.model_id for r in board[:3]]
+    store = training.train(spark, folder)
+    with open(f"{store}/_COMPLETE".replace("file:", "")) as f:
+        assert f.read() == top[0].model_id
+
+
+def test_json_records_round_trip(spark, folder):
+    import json
+    frame = training.prepare_training_frame(spark, folder)
+    cols = frame.columns
+
+    def norm(d):
+        return tuple(None if d[c] is None else float(d[c]) for c in cols)
+
+    want = sorted((norm(r.asDict()) for r in frame.collect()), key=repr)
+    records = [json.loads(r.json) for r in training.listings_to_json_records(spark, folder).collect()]
+    assert all(set(rec) == set(cols) for rec in records)
+    assert sorted((norm(rec) for rec in records), key=repr) == want

@@ -40,15 +40,13 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and intermediate tables.
+    """The shared folder the cluster names for checkpoints and stored results.
 
-    Read from the context's checkpoint directory (set from ``spark.checkpoint.dir`` or by
-    ``setCheckpointDir``). Jobs never fall back to a machine-local folder; callers that run
-    without one (tests) set it first.
+    This is the folder in ``spark.checkpoint.dir`` itself. Spark gives each session a new folder
+    of its own below it, which a later session would not find. Where the setting is absent (tests),
+    the folder given to ``setCheckpointDir`` serves. Jobs never fall back to a machine-local one.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("no shared work folder: set spark.checkpoint.dir for this session")
     return root.rstrip("/")

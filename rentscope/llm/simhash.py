@@ -94,7 +94,9 @@ def link_fingerprints(prints: DataFrame, max_bits: int, passes: int = 8) -> Data
     if the balls of half the radius around them share a point. So each fingerprint emits all the
     variants in its ball, the shuffle brings equal variants together, and fingerprints that meet
     are linked to the smallest among them: they are all close to each other, so no pairs are
-    written out. Variants travel packed, as one integer of variant and flipped bits. They fill
+    written out. A pair shares several variants; only where the smaller one has flipped the lower
+    half of the differing bits is it linked, and if a still smaller fingerprint is there too, both
+    are linked to that, by the same rule. So each link comes once. Variants travel packed, as one integer of variant and flipped bits. They fill
     several times the input, so they go in ``passes`` parts, each cleaned up before the next.
     They are scrambled on the way (``mixed``), which spreads clusters evenly over the tasks.
     """
@@ -157,21 +159,22 @@ def link_fingerprints(prints: DataFrame, max_bits: int, passes: int = 8) -> Data
         node, run_id, flipped = node[order], run_id[order], flipped[order]
         first = np.flatnonzero(np.r_[True, run_id[1:] != run_id[:-1]][:len(run_id)])
         size = np.diff(np.r_[first, len(node)])
-        head, gap = np.repeat(node[first], size), np.repeat(flipped[first], size) ^ flipped
-        close = (head != node) & (np.bitwise_count(gap) <= max_bits)
-        pairs = unmixed(np.unique(np.stack([head[close], node[close]], axis=1), axis=0))
-        return pa.table({"a": pairs[:, 0].copy().view(np.int64),
-                         "b": pairs[:, 1].copy().view(np.int64)})
+        head, low = np.repeat(node[first], size), np.repeat(flipped[first], size)
+        ones = np.bitwise_count(low)
+        once = (low < (flipped & (~flipped + np.uint64(1)))) & (
+            ones == (ones + np.bitwise_count(flipped)) // 2)
+        a, b = unmixed(head[once]), unmixed(node[once])
+        close = np.bitwise_count(a ^ b) <= max_bits
+        return pa.table({"a": a[close].view(np.int64), "b": b[close].view(np.int64)})
 
     found = None
     with shuffles_cleaned(prints.sparkSession):
         for part in range(1 << part_bits):
             links = stored(prints.select("print").mapInArrow(
                 variants(part), "bucket bigint, variants binary")
-                .groupBy("bucket").applyInArrow(meet(part), "a bigint, b bigint").distinct(),
-                "links")
+                .groupBy("bucket").applyInArrow(meet(part), "a bigint, b bigint"), "links")
             found = links if found is None else found.union(links)
-    return found.distinct()
+    return found
 
 
 def near_duplicate_groups(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,

@@ -153,8 +153,12 @@ def map_batches(df: DataFrame, fields: list[T.StructField],
     return df.mapInArrow(run, T.StructType(fields))
 
 
-def adam(params: dict[str, np.ndarray], rate: float) -> Callable[[dict[str, np.ndarray]], None]:
-    """A function that moves the parameters in place against their gradients (Adam)."""
+def adam(params: dict[str, np.ndarray], rate: float, over: int | None = None
+         ) -> Callable[[dict[str, np.ndarray]], None]:
+    """A function that moves the parameters in place against their gradients (Adam).
+
+    With ``over``, the steps shrink evenly to nothing over so many of them.
+    """
     mean = {k: np.zeros_like(v) for k, v in params.items()}
     square = {k: np.zeros_like(v) for k, v in params.items()}
     steps = 0
@@ -163,6 +167,7 @@ def adam(params: dict[str, np.ndarray], rate: float) -> Callable[[dict[str, np.n
         nonlocal steps
         steps += 1
         scale = rate * np.sqrt(1 - 0.999 ** steps) / (1 - 0.9 ** steps)
+        scale *= 1 - (steps - 1) / over if over else 1
         for k, g in grads.items():
             mean[k] += 0.1 * (g - mean[k])
             square[k] += 0.001 * (g * g - square[k])

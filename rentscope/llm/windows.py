@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.common import byte_view, read_table, stored
+from rentscope.llm.common import byte_view, read_table, shuffles_cleaned, stored
 
 WINDOW = 13                 # words that must repeat
-BUCKET_BYTES = 4 << 20      # text of a bucket before its windows are packed, about
-BLOCK_BYTES = 8 << 20       # text that a task cuts up at a time, about
+BUCKET_BYTES = 2 << 20      # text of a bucket before its windows are packed, about
+BLOCK_BYTES = 4 << 20       # text that a task cuts up at a time, about
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -184,8 +184,9 @@ def remove_repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "tex
     size = used.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     found = _pack(used, window, size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(
         _repeated(window), "key_d bigint, mark_d bigint, a bigint, b bigint")
-    cuts = stored(found.groupBy("key_d", "mark_d").agg(
-        F.collect_list("a").alias("a"), F.collect_list("b").alias("b")), "repeated-windows")
+    with shuffles_cleaned(df.sparkSession):     # the packed text is larger than the input
+        cuts = stored(found.groupBy("key_d", "mark_d").agg(
+            F.collect_list("a").alias("a"), F.collect_list("b").alias("b")), "repeated-windows")
     joined = rows.join(cuts, (rows["row_key"] == cuts["key_d"]) & (rows["row_mark"] == cuts["mark_d"]),
                        "left").select("row_key", "text", "a", "b")
 

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 from rentscope.llm.common import byte_view, read_table, shuffles_cleaned, stored
 
 WINDOW = 13                 # words that must repeat
-BUCKET_BYTES = 2 << 20      # text of a bucket before its windows are packed, about
-BLOCK_BYTES = 4 << 20       # text that a task cuts up at a time, about
+BUCKET_BYTES = 3 << 19      # text of a bucket before its windows are packed, about
+BLOCK_BYTES = 3 << 20       # text that a task cuts up at a time, about
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -33,24 +33,27 @@ class Words:
         self.start = np.cumsum(size + 1) - size - 1
         self.end = self.start + size
         self.bytes = np.full(int(size.sum()) + len(size), 32, np.uint8)
-        self.bytes[np.arange(int(size.sum())) + np.repeat(np.arange(len(size)), size)] = data[word]
-        self._power = np.cumprod(np.full(len(self.bytes), BASE))
-        self._sum = np.r_[np.uint64(0), np.cumsum(self._power * (self.bytes + np.uint64(1)))]
+        inside = np.ones(len(self.bytes), bool)
+        inside[self.end] = False
+        self.bytes[inside] = data[word]
+        self._sum = np.zeros(len(self.bytes) + 1, np.uint64)
+        weighted = self._sum[1:]
+        weighted[:] = BASE
+        np.cumprod(weighted, out=weighted)
+        weighted *= self.bytes + np.uint64(1)
+        np.cumsum(weighted, out=weighted)
+        self._back = np.full(len(self.bytes), BASE_INVERSE)
+        np.cumprod(self._back, out=self._back)
 
     def hashes(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """A hash of the words from ``first`` to ``last``, wherever they stand."""
         a, b = self.start[first], self.end[last]
         # Bytes are weighted by powers of BASE from the start of all texts; dividing by the power at
         # the first byte takes the place out.
-        x = (self._sum[b] - self._sum[a]) * self._inverse(a)
+        x = (self._sum[b] - self._sum[a]) * self._back[a]
         x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         return x ^ (x >> np.uint64(32))
 
-    def _inverse(self, at: np.ndarray) -> np.ndarray:
-        if not hasattr(self, "_back"):
-            self._back = np.cumprod(np.full(len(self.bytes), BASE_INVERSE))
-        return self._back[at]
-
 
 def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Consecutive windows with the same minimiser: (first window, last window, minimiser).

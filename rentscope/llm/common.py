@@ -32,7 +32,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-ROW = ("row_key", "row_mark")       # what names a row: its key and a hash of its text
+ROW = ("_row_key", "_row_mark")       # what names a row: its key and a hash of its text
 BROADCAST_ROWS = 1_000_000          # rows of a few numbers that every task may hold (about 50 MB)
 
 

@@ -18,6 +18,8 @@ KINDS = [
 ]
 IDENTIFIER = r"[A-Za-z0-9_+/=-]{16,}"   # what the character models judge
 FIRST, LETTERS = 33, 94                 # printable ASCII
+PRIOR = 200.0   # pairs that the second character's own frequency counts for: a lone secret among the
+                # ordinary samples must not explain itself
 MIN_EVIDENCE = 12.0                     # log of how much likelier a string must be as a random one
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
@@ -57,21 +59,24 @@ def train_character_models(samples: DataFrame, value: str = "value", secret: str
 
     Two Markov models of first order, one for each label of the samples, as the log of their ratio
     for each pair of printable characters. Pairs are counted by Spark; at most 2 x 94 x 94 counts
-    come to the driver. Unseen pairs count one; without samples of a label its model is even.
+    come to the driver. A pair seldom seen is judged by how common its second character is; without
+    samples of a label its model is even.
     """
     v = F.col(value)
     steps = F.when(F.length(v) > 1, F.sequence(F.lit(1), F.length(v) - 1)).otherwise(F.array())
     counts = {(r[0], r[1]): r[2] for r in samples.where(v.isNotNull()).select(
         F.col(secret).alias("s"), F.explode_outer(F.transform(steps, lambda i: _step(v, i))).alias("p")
     ).where("p is not null").groupBy("s", "p").count().collect()}
-    ratio = []
-    for a in range(LETTERS):
-        row = {s: [counts.get((s, a * LETTERS + b), 0) + 1 for b in range(LETTERS)]
-               for s in (True, False)}
-        whole = {s: sum(row[s]) for s in row}
-        ratio += [math.log(row[True][b] / whole[True] * whole[False] / row[False][b])
-                  for b in range(LETTERS)]
-    return ratio
+    chance = {}
+    for s in (True, False):
+        follows = [1 + sum(counts.get((s, a * LETTERS + b), 0) for a in range(LETTERS))
+                   for b in range(LETTERS)]
+        for a in range(LETTERS):
+            row = [counts.get((s, a * LETTERS + b), 0) for b in range(LETTERS)]
+            chance[s, a] = [(row[b] + PRIOR * follows[b] / sum(follows)) / (sum(row) + PRIOR)
+                            for b in range(LETTERS)]
+    return [math.log(x / y) for a in range(LETTERS)
+            for x, y in zip(chance[True, a], chance[False, a], strict=True)]
 
 
 def evidence(value: Column, ratio: list[float]) -> Column:

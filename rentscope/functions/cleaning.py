@@ -18,13 +18,14 @@ from rentscope.schema import NULL_TOKENS
 MONEY_KEEP_PATTERN = r"[^0-9.*?+]"
 # Percent text keeps only ASCII digits, '.' and '+'.
 PERCENT_KEEP_PATTERN = r"[^0-9.+]"
+# Patterns end in \z: in the JVM, $ would also match before a final line break.
 # Digits with at most one '.', optionally after one leading '+'.
-UNSIGNED_DECIMAL = r"^[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+UNSIGNED_DECIMAL = r"^[+]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # The same with an optional '+' or '-' sign.
-SIGNED_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-DIGITS_ONLY = r"^[0-9]+$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+DIGITS_ONLY = r"^[0-9]+\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

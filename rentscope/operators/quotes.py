@@ -3,7 +3,7 @@ prediction beside the segment's average price.
 
 Requests are a table, not single rows: one plan parses, codes, scores and joins a whole
 batch (or micro-batch) of submissions. The label dictionary is a fixed, small table; it
-is broadcast only after its row count has been checked, otherwise it is shuffle-joined.
+is joined as its measured size suggests.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ DOUBLE_FIELDS = ("bedrooms", "beds", "bathrooms", "cleaning_fee")
 LONG_FIELDS = ("accommodates", "guests_included")
 NUMERIC_FIELDS = ("bedrooms", "beds", "bathrooms", "accommodates", "cleaning_fee",
                   "guests_included")
-# Dictionaries up to this many rows are broadcast to every task.
-BROADCAST_DICTIONARY_ROWS = 1_000_000
 UNKNOWN_CODE = -1
 
 
@@ -73,20 +71,14 @@ def dictionary(label_codes: DataFrame) -> DataFrame:
         ["column_name", "label"])
 
 
-def _maybe_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def encode_labels(df: DataFrame, label_codes: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS,
-                  names: dict[str, str] | None = None,
-                  max_broadcast_rows: int = BROADCAST_DICTIONARY_ROWS) -> DataFrame:
+                  names: dict[str, str] | None = None) -> DataFrame:
     """Add the dictionary code of each label column (exact match within the same column).
 
     A label known only under another column, an unknown, empty or NULL label gives NULL.
     """
     names = names or CODE_NAMES
-    codes = dictionary(label_codes)
-    small = _maybe_broadcast(codes, max_broadcast_rows)
+    small = dictionary(label_codes)
     out = df
     for c in columns:
         d = (small.where(F.col("column_name") == c)

@@ -7,5 +7,8 @@ a restart after a stop reads only files not yet committed.
 
 
 def table_glob(folder: str, name: str) -> str:
-    """A file-source path for a landed table: matches both a single file and a folder."""
-    return f"{folder.rstrip('/')}/{name}.parquet*"
+    """A file-source path for one landed table, a single file or a folder.
+
+    The bracket makes it a pattern, which the source needs for a single file, that matches nothing else.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"

@@ -20,10 +20,10 @@ from rentscope.streaming import table_glob
 
 
 def start_curation(spark: SparkSession, source: str, output: str, checkpoint: str,
-                   run_date: str, schema, max_files_per_trigger: int = 1) -> StreamingQuery:
+                   run_date: str, schema, max_bytes_per_trigger: int = 100 << 30) -> StreamingQuery:
     """Start the stream over landed files at ``source`` (oldest files first)."""
     lines = (spark.readStream.schema(schema)
-             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxBytesPerTrigger", max_bytes_per_trigger)
              .option("latestFirst", "false")
              .parquet(source))
     return (curate(stage(lines), run_date).writeStream
@@ -35,10 +35,10 @@ def start_curation(spark: SparkSession, source: str, output: str, checkpoint: st
 
 
 def curate_available(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     run_date: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
+                     run_date: str, schema, max_bytes_per_trigger: int = 100 << 30) -> DataFrame:
     """Curate every file landed so far that the checkpoint has not committed; return all output."""
     apply_job_conf(spark)
-    q = start_curation(spark, source, output, checkpoint, run_date, schema, max_files_per_trigger)
+    q = start_curation(spark, source, output, checkpoint, run_date, schema, max_bytes_per_trigger)
     q.awaitTermination()
     return spark.read.schema(curated_schema()).parquet(output)
 

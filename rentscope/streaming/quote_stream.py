@@ -23,6 +23,7 @@ from rentscope.plans.listings import current_listings
 from rentscope.plans.serving import label_codes, quote_model
 from rentscope.session import apply_job_conf, input_key, work_dir
 from rentscope.sources import storage
+from rentscope.sources.storage import exists
 from rentscope.sources.tables import table_path
 from rentscope.streaming import table_glob
 
@@ -52,10 +53,10 @@ def answer_batch(batch: DataFrame, epoch: int, model: PipelineModel, averages: D
 
 def quote_available(spark: SparkSession, source: str, schema, model: PipelineModel,
                     averages: DataFrame, codes: DataFrame, store: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_bytes_per_trigger: int = 100 << 30) -> DataFrame:
     """Answer every submitted request the checkpoint has not committed; return all answers."""
     apply_job_conf(spark)
-    requests = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    requests = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
                 .parquet(source))
     output = f"{store}/answers"
     q = (requests.writeStream
@@ -64,11 +65,10 @@ def quote_available(spark: SparkSession, source: str, schema, model: PipelineMod
          .trigger(availableNow=True)
          .start())
     q.awaitTermination()
-    try:
-        return spark.read.schema(ANSWER_SCHEMA).parquet(output).select(
-            "request_id", "prediction", "avg_price", "n_comparables")
-    except Exception:
+    if not exists(spark, output):       # no request has come yet; any other error is one
         return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(output).select(
+        "request_id", "prediction", "avg_price", "n_comparables")
 
 
 def quote_prices_stream(spark: SparkSession, folder: str) -> DataFrame:

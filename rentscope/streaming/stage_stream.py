@@ -38,7 +38,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, epoch: int, prior: DataFr
         if (d, s, other) in before:
             storage.move(spark, _text_dir(store, other, d, s), _text_dir(store, z, d, s))
     zones = nxt.select("dataset", "snapshot_date", "zone")
-    lines = C.with_snapshot_keys(staged_rows).join(F.broadcast(zones),
+    lines = C.with_snapshot_keys(staged_rows).join(zones,
                                                    ["dataset", "snapshot_date"])
     cols = [c for c in staged_rows.columns if c not in ("source_file", "landed_at")]
     text = lines.select(*cols, "zone", "dataset",
@@ -54,10 +54,10 @@ def stage_batch(spark: SparkSession, batch: DataFrame, epoch: int, prior: DataFr
 
 
 def stage_available(spark: SparkSession, source: str, schema, prior: DataFrame, store: str,
-                    max_files_per_trigger: int = 1) -> DataFrame:
+                    max_bytes_per_trigger: int = 100 << 30) -> DataFrame:
     """Stage every landed file the checkpoint has not committed; return the manifest."""
     apply_job_conf(spark)
-    lines = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes_per_trigger)
              .parquet(source))
     q = (lines.writeStream
          .foreachBatch(lambda df, epoch: stage_batch(spark, df, epoch, prior, store))

@@ -113,3 +113,25 @@ def test_non_null_counts_empty_input_drops_nothing(spark):
 def test_drop_null_fields(spark):
     df = spark.createDataFrame([(1, None), (2, None)], "a long, b string")
     assert C.drop_null_fields(df).columns == ["a"]
+
+
+def test_numbers_before_a_line_break_are_not_numbers(spark):
+    from pyspark.sql import functions as F
+
+    from rentscope.functions import cleaning
+
+    df = spark.createDataFrame([("10001\n",), ("10001",)], "v string")
+    got = df.select(*[F.col("v").rlike(p).alias(f"p{i}") for i, p in enumerate(
+        (cleaning.DIGITS_ONLY, cleaning.SIGNED_INTEGER, cleaning.SIGNED_DECIMAL, cleaning.UNSIGNED_DECIMAL))])
+    assert [set(r) for r in got.collect()] == [{False}, {True}]
+
+
+def test_links_need_the_whole_attribute_name(spark):
+    from pyspark.sql import functions as F
+
+    from rentscope.functions import html
+
+    df = spark.createDataFrame([("<a data-href='x' href='y'>z</a>", " data-class='a' class='b c'")],
+                               "body string, attrs string")
+    assert tuple(df.select(html.anchor_hrefs(F.col("body")), html.class_tokens(F.col("attrs"))).first()) == (
+        ["y"], ["b", "c"])

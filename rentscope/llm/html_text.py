@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rentscope.llm.common import adam, read_table, with_columns_by_batch
+from rentscope.llm.common import adam, labelled_sample, read_table, with_columns_by_batch
 
 BUCKETS, WIDTH, HIDDEN = 1024, 16, 12
 SAMPLE_PAGES = 300          # pages whose words fill the made-up pages that the model learns from
@@ -243,10 +243,10 @@ def made_up_pages(words: list[str], count: int, seed: int = 4) -> tuple[list, li
 
 def train_block_reader(pages: DataFrame, key: str = "page_id", page: str = "html",
                        sample: int = SAMPLE_PAGES) -> BlockReader:
-    """Learn from made-up pages with the words of up to ``sample`` given ones, drawn by hash."""
-    rows = (pages.where(F.length(page) > 0).select(F.xxhash64(key).alias("h"), F.col(page).alias("page"))
-            .orderBy("h", "page").limit(sample).collect())
-    words = [w for r in rows for _, text in page_blocks(r["page"]) for w in text.split()] or ["text"]
+    """Learn from made-up pages with the words of about ``sample`` given ones, drawn by hash."""
+    given = pages.where(F.length(page) > 0).select(key, page, F.lit(1).alias("all"))
+    rows = sorted(r[page] for r in labelled_sample(given, "all", key, sample).select(page).collect())
+    words = [w for r in rows for _, text in page_blocks(r) for w in text.split()] or ["text"]
     model = BlockReader()
     model.learn(*made_up_pages(words, TRAINING_PAGES))
     return model

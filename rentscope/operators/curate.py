@@ -26,6 +26,8 @@ from rentscope.schema import (
     CURATED_MAPPING, LANDING_COLUMNS, MONEY_COLUMNS, NULL_TOKENS, TEXT_COLUMNS, spark_type,
 )
 
+# Marks curated rows whose missing scrape date is still to be filled with a run date.
+OPEN_DATE = "scrape_date_open"
 DATE_COLUMNS = ("last_scraped", "first_review", "last_review")
 
 
@@ -124,7 +126,7 @@ def _iso(run_date) -> str:
 
 # ---- the curated form -----------------------------------------------------------------
 
-def curated_column(name: str, target: str, run_date: str) -> Column:
+def curated_column(name: str, target: str, run_date: str | None) -> Column:
     """The curation rule of one mapped column."""
     c = F.col(name)
     if name in MONEY_COLUMNS:
@@ -134,7 +136,7 @@ def curated_column(name: str, target: str, run_date: str) -> Column:
         return plain_decimal_to_float(text)
     if name == "host_response_rate":
         return plain_decimal_to_float(strip_percent(trim_spaces(c)))
-    if name == "last_scraped":
+    if name == "last_scraped" and run_date is not None:
         return iso_date_to_timestamp(fill_text(c, _iso(run_date)))
     if name in DATE_COLUMNS:
         return iso_date_to_timestamp(c)
@@ -143,17 +145,27 @@ def curated_column(name: str, target: str, run_date: str) -> Column:
     return c.cast(spark_type(target))
 
 
-def curate(staged: DataFrame, run_date: str, mapping=CURATED_MAPPING) -> DataFrame:
+def curate(staged: DataFrame, run_date: str | None, mapping=CURATED_MAPPING) -> DataFrame:
     """Staged rows to the curated form (42 mapped columns, then dataset and snapshot_date).
 
     ``staged`` must carry ``source_file`` (raw lines) or ``dataset`` and ``snapshot_date``
-    (rows read back from staged files).
+    (rows read back from staged files). Without ``run_date`` missing scrape dates stay open:
+    a further column marks them, and ``close_dates`` fills them later.
     """
     keys = staged if "dataset" in staged.columns else with_snapshot_keys(staged)
     cols = [curated_column(n, t, run_date).alias(n) for n, _, t in mapping]
+    if run_date is None:
+        cols.append(F.col("last_scraped").isNull().alias(OPEN_DATE))
     return keys.select(*cols, "dataset", "snapshot_date")
 
 
+def close_dates(curated: DataFrame, run_date: str) -> DataFrame:
+    """Fill the scrape dates that ``curate`` left open with ``run_date``."""
+    day = F.lit(_iso(run_date)).cast("timestamp_ntz")
+    filled = F.when(F.col(OPEN_DATE), day).otherwise(F.col("last_scraped"))
+    return curated.withColumn("last_scraped", filled).drop(OPEN_DATE)
+
+
 def curate_raw(raw: DataFrame, run_date: str) -> DataFrame:
     """Raw landed lines straight to curated rows (staging rules, then curation)."""
     return curate(stage(raw), run_date)

@@ -8,13 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import curate as C
 from rentscope.operators import market as M
+from rentscope.plans.curated import curated_store, latest_snapshots
 from rentscope.schema import MONEY_COLUMNS, SEGMENT_COLUMNS
-import uuid
-
-from rentscope.session import apply_job_conf, input_key, work_dir
-from rentscope.sources import storage
-from rentscope.sources.curated_store import read_curated, write_curated
-from rentscope.sources.tables import read_table, table_path
+from rentscope.session import apply_job_conf
+from rentscope.sources.curated_store import read_curated
+from rentscope.sources.tables import read_table
 
 
 def today() -> str:
@@ -32,40 +30,9 @@ def staged_lines(spark: SparkSession, folder: str) -> DataFrame:
     return C.stage(raw_lines(spark, folder))
 
 
-def curated_store(spark: SparkSession, folder: str, run_date: str | None = None) -> str:
-    """The curated Parquet store of ``folder``'s landed lines for ``run_date`` (built once).
-
-    Curation runs once per input and run date; every later query reads the store, so
-    partition filters prune whole snapshots and column filters reach the Parquet scan.
-    The store is written to a private folder and published with one rename.
-    """
-    rd = run_date or today()
-    key = f"{input_key(spark, table_path(folder, 'listings_raw'))}-{rd}"
-    root = work_dir(spark, "curated_store", key)
-    if not storage.exists(spark, f"{root}/_COMPLETE"):
-        staging = f"{root}.{uuid.uuid4().hex}.tmp"
-        write_curated(C.curate(staged_lines(spark, folder), rd), staging)
-        storage.write_marker(spark, f"{staging}/_COMPLETE")
-        storage.publish(spark, staging, root)
-    return root
-
-
 def curated_listings(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
     """Every raw line cleaned and typed into the curated form (read from the store)."""
-    return read_curated(spark, curated_store(spark, folder, run_date))
-
-
-def latest_snapshots(spark: SparkSession, root: str) -> list[tuple[str, dt.date]]:
-    """Each dataset's greatest snapshot date, from the store's folder names alone."""
-    best: dict[str, dt.date] = {}
-    for p in storage.list_partitions(spark, root, 2):
-        d, s = p.get("dataset"), p.get("snapshot_date")
-        if d is None or s is None:
-            continue
-        day = dt.date.fromisoformat(s)
-        if d not in best or day > best[d]:
-            best[d] = day
-    return sorted(best.items())
+    return read_curated(spark, curated_store(spark, folder), run_date=run_date or today())
 
 
 def current_listings(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
@@ -74,8 +41,8 @@ def current_listings(spark: SparkSession, folder: str, run_date: str | None = No
     The latest snapshot per dataset is read from the store's partition folders (metadata
     only), and only those partitions are scanned.
     """
-    root = curated_store(spark, folder, run_date)
-    return read_curated(spark, root, latest_snapshots(spark, root))
+    data = curated_store(spark, folder)
+    return read_curated(spark, data, latest_snapshots(spark, data), run_date or today())
 
 
 # ---- the staging and cleaning steps on their own ------------------------------------

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import quotes as Q
+from rentscope.plans.curated import current_key
 from rentscope.plans.listings import current_listings
 from rentscope.session import input_key, work_dir
 from rentscope.sources import storage
@@ -23,8 +24,8 @@ def quote_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quote_model_path(spark: SparkSession, folder: str) -> str:
-    key = input_key(spark, table_path(folder, "listings_raw"), table_path(folder, "label_codes"))
-    return work_dir(spark, "quote_models", key)
+    codes = input_key(spark, table_path(folder, "label_codes"))
+    return work_dir(spark, "quote_models", current_key(spark, folder), codes)
 
 
 def quote_model(spark: SparkSession, folder: str) -> PipelineModel:

@@ -8,11 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentscope.operators import curate as C
-from rentscope.plans.listings import today
 from rentscope.operators import market as M
-from rentscope.plans.listings import (
-    curated_listings, curated_store, current_listings, staged_lines,
-)
+from rentscope.plans.listings import curated_listings, current_listings, staged_lines
 from rentscope.session import input_key, work_dir
 from rentscope.sources.curated_store import read_curated, write_curated
 from rentscope.sources.export import export_csv, read_export
@@ -42,7 +39,7 @@ def write_staged_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def curate_listings(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
     """Curate every landed line into the partitioned curated store and return what it holds."""
-    return read_curated(spark, curated_store(spark, folder, run_date))
+    return curated_listings(spark, folder, run_date)
 
 
 def write_curated_parquet(spark: SparkSession, folder: str, run_date: str | None = None
@@ -50,7 +47,7 @@ def write_curated_parquet(spark: SparkSession, folder: str, run_date: str | None
     """Write curated rows partitioned by snapshot without their all-NULL columns, rewrite one
     snapshot, and read everything back with the declared schema."""
     root = f"{_store(spark, folder, 'curated_roundtrip')}/curated"
-    rows = C.curate(staged_lines(spark, folder), run_date or today())
+    rows = curated_listings(spark, folder, run_date)
     write_curated(rows, root, drop_null_columns=True)
     one = C.current_rows(rows).select("dataset", "snapshot_date").distinct().orderBy(
         "dataset").first()

@@ -5,7 +5,7 @@ hash of the listing id, searches candidate models of three families with cross-v
 inside a time budget, stacks the best of each family on out-of-fold predictions, ranks
 all of them on the held-out rows and saves the winner as one ``PipelineModel``.
 
-Results are stored under the session's shared work folder, keyed by the input files, so
+Results are stored under the session's shared work folder, keyed by the current snapshots' files, so
 serving queries load the saved model instead of training again. Intermediate vectors and
 out-of-fold predictions are written as Parquet there, which cuts lineage: a lost executor
 recomputes from those files, not from the raw input.
@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import features as FE
 from rentscope.operators import models as MO
+from rentscope.plans.curated import current_key
 from rentscope.plans.listings import current_listings
 from rentscope.schema import LABEL_COLUMN, SEGMENT_COLUMNS
-from rentscope.session import input_key, work_dir
+from rentscope.session import work_dir
 from rentscope.sources import storage
-from rentscope.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,7 +39,7 @@ DEFAULT_FOLDS = 3
 
 def model_store(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                 budget_s: float = DEFAULT_BUDGET_S, max_models: int | None = None) -> str:
-    key = input_key(spark, table_path(folder, "listings_raw"))
+    key = current_key(spark, folder)
     tag = f"seed{seed}-b{int(budget_s)}-m{max_models or 'all'}"
     return work_dir(spark, "models", key, tag)
 

@@ -57,12 +57,26 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "rentscope", *[p.strip("/") for p in parts]])
 
 
+# Part of every stored table's folder; raised when code writes a store differently than before.
+STORE_LAYOUT = 2
+
+
+def table_key(spark: SparkSession, *paths: str) -> str:
+    """A short key for landed tables by their place alone.
+
+    State that grows with a table (curated snapshots, manifests, stream checkpoints) lives under
+    it, so a later session, or one that finds more files, carries on where the last one stopped.
+    """
+    from rentscope.sources.storage import qualified
+    text = "|".join([f"layout {STORE_LAYOUT}", *[qualified(spark, p) for p in paths]])
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
+
+
 def input_key(spark: SparkSession, *paths: str) -> str:
     """A short, stable key for a set of input files: their paths, sizes and change times
     (read through the cluster's file system).
 
-    Stored outputs (curated tables, models, manifests) live under this key, so a rerun over
-    the same input finds them and a changed input starts afresh.
+    Results that are always computed in full from their input live under this key.
     """
     from rentscope.sources.storage import fingerprint
     h = hashlib.sha1()

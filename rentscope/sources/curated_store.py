@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.operators.curate import drop_null_fields
+from rentscope.operators.curate import OPEN_DATE, close_dates, drop_null_fields
 from rentscope.schema import PARTITION_COLUMNS, curated_schema
 
 
@@ -35,16 +35,21 @@ def write_curated(df: DataFrame, root: str, drop_null_columns: bool = False,
 
 
 def read_curated(spark: SparkSession, root: str,
-                 snapshots: Iterable[tuple[str, object]] | None = None) -> DataFrame:
+                 snapshots: Iterable[tuple[str, object]] | None = None,
+                 run_date: str | None = None) -> DataFrame:
     """Curated rows with the declared 44-column schema; optionally only some snapshots.
 
     ``snapshots`` is a small list of (dataset, snapshot_date) pairs; it becomes a
-    partition filter, so only those folders are listed and read.
+    partition filter, so only those folders are listed and read. ``run_date`` fills the scrape
+    dates of a store that was written with open ones.
     """
-    df = spark.read.schema(curated_schema()).parquet(root)
+    schema = curated_schema()
+    if run_date is not None:
+        schema = schema.add(OPEN_DATE, "boolean")
+    df = spark.read.schema(schema).parquet(root)
     if snapshots is not None:
         cond = F.lit(False)
         for d, s in snapshots:
             cond = cond | ((F.col("dataset") == F.lit(d)) & (F.col("snapshot_date") == F.lit(s)))
         df = df.where(cond)
-    return df
+    return df if run_date is None else close_dates(df, run_date)

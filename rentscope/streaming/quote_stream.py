@@ -21,7 +21,7 @@ from rentscope.operators import quotes as Q
 from rentscope.operators.market import segment_average_price
 from rentscope.plans.listings import current_listings
 from rentscope.plans.serving import label_codes, quote_model
-from rentscope.session import apply_job_conf, input_key, work_dir
+from rentscope.session import apply_job_conf, table_key, work_dir
 from rentscope.sources import storage
 from rentscope.sources.storage import exists
 from rentscope.sources.tables import table_path
@@ -74,7 +74,7 @@ def quote_available(spark: SparkSession, source: str, schema, model: PipelineMod
 def quote_prices_stream(spark: SparkSession, folder: str) -> DataFrame:
     req_path = table_path(folder, "quote_requests")
     store = work_dir(spark, "quote_stream",
-                     input_key(spark, req_path, table_path(folder, "listings_raw")))
+                     table_key(spark, req_path, table_path(folder, "listings_raw")))
     model = quote_model(spark, folder)
     run = f"{store}/segment_averages/run={uuid.uuid4().hex}"
     segment_average_price(current_listings(spark, folder)).write.parquet(run)

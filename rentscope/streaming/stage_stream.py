@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from rentscope.operators import curate as C
 from rentscope.operators import snapshots as S
-from rentscope.plans.refresh import _pairs, _text_dir, latest_manifest
+from rentscope.plans.refresh import _pairs, _text_dir, commit_manifest, latest_manifest
 from rentscope.plans.snapshots import manifest_table
 from rentscope.schema import MANIFEST_SCHEMA
-from rentscope.session import apply_job_conf, input_key, work_dir
+from rentscope.session import apply_job_conf, table_key, work_dir
 from rentscope.sources import storage
 from rentscope.sources.tables import table_path
 from rentscope.streaming import table_glob
@@ -49,7 +49,7 @@ def stage_batch(spark: SparkSession, batch: DataFrame, epoch: int, prior: DataFr
     (text.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**{k: v for k, v in CSV_OPTIONS.items() if k not in ("multiLine", "mode")})
      .partitionBy("zone", "dataset", "file_name", "batch").csv(f"{store}/text"))
-    nxt.write.mode("overwrite").parquet(f"{store}/manifest/version={epoch + 1}")
+    commit_manifest(spark, nxt, store, epoch + 1)
     nxt.unpersist()
 
 
@@ -72,7 +72,7 @@ def stage_available(spark: SparkSession, source: str, schema, prior: DataFrame,
 def stage_landed_files_stream(spark: SparkSession, folder: str) -> DataFrame:
     raw_path = table_path(folder, "listings_raw")
     store = work_dir(spark, "stage_stream",
-                     input_key(spark, raw_path, table_path(folder, "snapshot_manifest")))
+                     table_key(spark, raw_path, table_path(folder, "snapshot_manifest")))
     schema = spark.read.parquet(raw_path).schema
     return stage_available(spark, table_glob(folder, "listings_raw"), schema,
                            manifest_table(spark, folder), store)

@@ -81,7 +81,8 @@ def remove_repeated_chunks(df: DataFrame, key: str = "doc_id", text: str = "text
              .where(~F.struct(*ROW, "line").eqNullSafe(F.col("first"))))
     drop = stored(later.groupBy(*ROW).agg(F.collect_set("line").alias("drop_lines")), "drop-lines")
     marked = identified(df.drop("n_removed"), key, text)
-    marked = marked.join(drop.withColumnsRenamed({c: f"{c}_d" for c in ROW}),
+    # These lines grow with the corpus, so they are never broadcast, however few they are.
+    marked = marked.join(drop.withColumnsRenamed({c: f"{c}_d" for c in ROW}).hint("merge"),
                          same_row(marked, "_d"), "left").drop(*ROW, *[f"{c}_d" for c in ROW])
     names = [f.name for f in df.drop("n_removed").schema.fields]
 

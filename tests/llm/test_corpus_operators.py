@@ -107,6 +107,23 @@ def test_repeated_passages_stay_once(spark):
     assert "".join(c for _, _, c in lines.line_chunks("a\nb\nc")).replace("\n", "") == "abc"
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 6])
+def test_short_passages_go_whole(spark, size):
+    texts, want = [], {}
+    for n in range(20):
+        own = [" ".join(words(f"{n} {i}", 12)) for i in range(4)]
+        passage = [" ".join(words(f"{n} p {i}", 51 if size == 1 else 9)) for i in range(size)]
+        texts += [(n, "\n".join([own[0], *passage, own[1]])), (100 + n, "\n".join([own[2], *passage, "", own[3]]))]
+        want |= {n: (texts[-2][1], 0), 100 + n: (f"{own[2]}\n{own[3]}", 1)}
+    got = lines.remove_repeated_chunks(corpus(spark, texts)).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in got} == want
+
+
+def test_a_line_repeated_in_a_row_leaves_one_passage(spark):
+    got = lines.remove_repeated_chunks(corpus(spark, [(1, "a\na\na\na\nb"), (2, "\n\nc\na\na\n\nd")]))
+    assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: "a\na\nb", 2: "\n\nc\nd"}
+
+
 def test_packing_is_gapless_and_ids_come_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = TEXTS + [(20, "Don't stop. <|endoftext|> J̌ ǰ x́ 12,3%%% Σς &&&")]

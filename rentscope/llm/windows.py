@@ -14,6 +14,8 @@ from rentscope.llm.common import byte_view, read_table, shuffles_cleaned, stored
 
 WINDOW = 13                 # words that must repeat
 BUCKET_BYTES = 3 << 19      # text of a bucket before its windows are packed, about
+FULL_BYTES = 9 << 20        # packed text of a bucket beyond which its windows go by longer runs
+RUNS = (2, 6)               # words of the runs that buckets are chosen by, before whole windows
 BLOCK_BYTES = 3 << 20       # text that a task cuts up at a time, about
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
@@ -55,45 +57,95 @@ class Words:
         return x ^ (x >> np.uint64(32))
 
 
-def _stretches(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Consecutive windows with the same minimiser: (first window, last window, minimiser).
+def _least(words: Words, run: int, window: int) -> np.ndarray:
+    """For each window, the smallest hash of ``run`` neighbouring words in it."""
+    at = np.arange(len(words.start) - run + 1)
+    least, width = words.hashes(at, at + run - 1), 1
+    while width < window - run + 1:
+        step = min(width, window - run + 1 - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
+
 
-    The minimiser is the smallest hash of a pair of neighbouring words in the window.
+def _stretches(words: Words, window: int, full: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Consecutive windows with the same minimiser: (first window, last window, bucket).
+
+    The minimiser is the smallest hash of a pair of neighbouring words in the window; if its bucket
+    is ``full``, that of a longer run, and at last the hash of the whole window. ``full`` has the
+    buckets of these three, one after the other. Equal windows have the same bucket.
     """
     n = len(words.start) - window + 1
     if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    at = np.arange(len(words.start) - 1)
-    least, width = words.hashes(at, at + 1), 1
-    while width < window - 1:
-        step = min(width, window - 1 - width)
-        least, width = np.minimum(least[:-step], least[step:]), width + step
+        return (np.zeros(0, np.int64),) * 3
     valid = np.flatnonzero(words.text[:n] == words.text[window - 1:])
     if not len(valid):
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+        return (np.zeros(0, np.int64),) * 3
+    buckets = len(full) // (len(RUNS) + 1)
+    least, bucket, moved = np.zeros(len(valid), np.uint64), np.zeros(len(valid), np.int64), slice(None)
+    for i, run in enumerate((*RUNS, window)):
+        least[moved] = _least(words, min(run, window), window)[valid[moved]]
+        bucket[moved] = (least[moved] % np.uint64(buckets)).astype(np.int64) + i * buckets
+        moved = np.flatnonzero(full[bucket])
+        if not len(moved):
+            break
     new = np.r_[True, (valid[1:] != valid[:-1] + 1) | (words.text[valid[1:]] != words.text[valid[:-1]])
-                | (least[valid[1:]] != least[valid[:-1]])]
+                | (least[1:] != least[:-1])]
     first = np.flatnonzero(new)
-    return valid[first], valid[np.r_[first[1:], len(valid)] - 1], least[valid[first]]
+    return valid[first], valid[np.r_[first[1:], len(valid)] - 1], bucket[first]
+
+
+def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    size = np.diff(byte_view(batch.column("text"))[1]).cumsum()
+    cuts = np.searchsorted(size, np.arange(0, size[-1] if len(size) else 0, BLOCK_BYTES))
+    cuts = np.unique(np.r_[0, cuts, batch.num_rows])
+    for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+        yield batch.slice(low, high - low)
+
+
+def _full_buckets(rows: DataFrame, window: int, buckets: int) -> np.ndarray:
+    """Which buckets of each of ``RUNS`` would get over ``FULL_BYTES`` of text.
+
+    A common pair of words draws a fixed share of any corpus into its bucket. Each task adds up its
+    own text; only the numbers of full buckets come to the driver. Those of whole windows never
+    count as full: a block of texts sends equal windows there once.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(RUNS) + 1) * buckets, np.int64)
+        for batch in batches:
+            for part in _blocks(batch):
+                words = Words(*byte_view(part.column("text")))
+                for i in range(len(RUNS)):
+                    first, last, bucket = _stretches(
+                        words, window, np.arange(len(total)) < i * buckets)
+                    if len(first):
+                        size = words.end[last + window - 1] - words.start[first] + 1
+                        total += np.bincount(bucket, size, len(total)).astype(np.int64)
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])],
+                                         names=["bucket", "size"])
+
+    full = np.zeros((len(RUNS) + 1) * buckets, bool)
+    full[[r[0] for r in rows.select("text").mapInArrow(run, "bucket bigint, size bigint")
+          .groupBy("bucket").agg(F.sum("size").alias("size"))
+          .where(F.col("size") > FULL_BYTES).collect()]] = True
+    return full
 
 
-def _pack(rows: DataFrame, window: int, buckets: int) -> DataFrame:
+def _pack(rows: DataFrame, window: int, full: np.ndarray) -> DataFrame:
     """Every stretch of windows as one string in the bucket of its minimiser.
 
     Within a block of texts, of equal strings only those of the smallest key travel. Where the
-    others stand is known to be repeated; that goes along in buckets below zero.
+    others stand is known to be repeated; that goes along in one bucket below zero for each block.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = np.diff(byte_view(batch.column("text"))[1]).cumsum()
-            cuts = np.searchsorted(size, np.arange(0, size[-1] if len(size) else 0, BLOCK_BYTES))
-            cuts = np.unique(np.r_[0, cuts, batch.num_rows])
-            for low, high in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
-                yield from block(batch.slice(low, high - low))
+            for part in _blocks(batch):
+                yield from block(part)
 
     def block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(*byte_view(batch.column("text")))
-        first, last, least = _stretches(words, window)
+        first, last, bucket = _stretches(words, window, full)
         if not len(first):
             return
         text = words.text[first]
@@ -112,8 +164,8 @@ def _pack(rows: DataFrame, window: int, buckets: int) -> DataFrame:
                                    b[heads[later]])), strict=True)]
         known = np.zeros(len(first), bool)
         known[order[later[np.array(same, bool)]]] = True
-        bucket = (least % np.uint64(buckets)).astype(np.int64)
-        bucket[known] = -1 - bucket[known]
+        spread = np.bitwise_xor.reduce(whole) ^ np.uint64(int(key[0]) & 0xFFFFFFFF)
+        bucket[known] = -1 - int(spread % np.uint64(len(full)))
         order = np.argsort(bucket, kind="stable")
         begin = np.flatnonzero(np.r_[True, bucket[order[1:]] != bucket[order[:-1]]])
         a, b = a.tolist(), b.tolist()
@@ -177,7 +229,7 @@ def remove_repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "tex
     word goes if any window over it also starts in a row with a smaller key. All windows are judged
     on the texts as given. The words left are joined by one space. ``key`` is a whole number.
     Windows travel in stretches that share a minimiser, as one string, to the bucket of that
-    minimiser; there they are sorted by hash and equal ones compared byte by byte.
+    minimiser, which longer runs of words split if it gets too much; there they are sorted by hash and equal ones compared byte by byte.
     A null text has no words. Rows that repeat a key take nothing from each other; a row with a
     null key neither takes nor loses words. An empty table gives no rows.
     """
@@ -185,7 +237,8 @@ def remove_repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "tex
                      F.pmod(F.xxhash64(text), F.lit(1 << 31)).alias("row_mark"))
     used = rows.where("row_key is not null and text is not null")
     size = used.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = _pack(used, window, size // BUCKET_BYTES + 1).groupBy("bucket").applyInArrow(
+    full = _full_buckets(used, window, size // BUCKET_BYTES + 1)
+    found = _pack(used, window, full).groupBy("bucket").applyInArrow(
         _repeated(window), "key_d bigint, mark_d bigint, a bigint, b bigint")
     with shuffles_cleaned(df.sparkSession):     # the packed text is larger than the input
         cuts = stored(found.groupBy("key_d", "mark_d").agg(

@@ -8,6 +8,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -52,8 +53,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 160)}
 
 
-@pytest.mark.parametrize("texts", [TEXTS, []])
-def test_repeated_windows_equal_brute_force(spark, texts):
+def without_repeated_windows(texts):
     first, want = {}, []
     split = [(i, (t or "").encode().split()) for i, t in texts]
     for i, w in split:
@@ -62,8 +62,38 @@ def test_repeated_windows_equal_brute_force(spark, texts):
     for i, w in split:
         hit = {k + j for k in range(len(w) - 12) if first[tuple(w[k:k + 13])] < i for j in range(13)}
         want.append((i, b" ".join(x for k, x in enumerate(w) if k not in hit).decode(), len(w), len(hit)))
+    return sorted(want)
+
+
+@pytest.mark.parametrize("texts", [TEXTS, []])
+def test_repeated_windows_equal_brute_force(spark, texts):
     got = windows.remove_repeated_windows(corpus(spark, texts)).collect()
-    assert sorted(map(tuple, got)) == sorted(want)
+    assert sorted(map(tuple, got)) == without_repeated_windows(texts)
+
+
+def test_a_common_word_pair_does_not_fill_one_group(spark, monkeypatch):
+    def hashed(pair):
+        return windows.Words(np.frombuffer(pair.encode(), np.uint8), np.array([0, len(pair)])).hashes(
+            np.array([0]), np.array([1]))[0]
+
+    pair = min((" ".join(words(i, 2)) for i in range(20000)), key=hashed)
+    own = [[f"{pair} {' '.join(words(f'{i} {k}', 9))}" for k in range(60)] for i in range(100)]
+    texts = [(i, " ".join(own[i] + own[i // 2][:5])) for i in range(100)]
+    judge, limit = windows._repeated, 1 << 17
+
+    def bounded(window):
+        inner = judge(window)
+
+        def run(group):
+            assert sum(group.column("size").to_pylist()) < limit
+            return inner(group)
+        return run
+
+    monkeypatch.setattr(windows, "_repeated", bounded)
+    monkeypatch.setattr(windows, "BUCKET_BYTES", 1 << 13)
+    monkeypatch.setattr(windows, "FULL_BYTES", 1 << 16, raising=False)
+    got = windows.remove_repeated_windows(corpus(spark, texts)).collect()
+    assert sorted(map(tuple, got)) == without_repeated_windows(texts)
 
 
 def test_contamination_equals_brute_force(spark):

@@ -46,6 +46,12 @@ def same_row(df: DataFrame, suffix: str) -> Column:
     return df[ROW[0]].eqNullSafe(F.col(ROW[0] + suffix)) & (df[ROW[1]] == F.col(ROW[1] + suffix))
 
 
+def row_name(key: str, text: str) -> Column:
+    """One value that names a row by key and text, never null; null keys come last in order."""
+    return F.struct(F.col(key).isNull().alias("no_key"), F.col(key).alias("key"),
+                    F.xxhash64(text).alias("mark"))
+
+
 def bounded_broadcast(df: DataFrame) -> DataFrame:
     """Mark a narrow lookup table for broadcast if it is small enough; else it is shuffled.
 

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import ROW, bounded_broadcast, identified, read_table, same_row, stored
+from rentscope.llm.common import (
+    ROW, bounded_broadcast, identified, read_table, row_name, same_row, stored)
 
 WINDOW = 10         # words of an item that must stand together in a document
 SHINGLE = 3         # words of the tokens by which windows are looked up
@@ -117,7 +118,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without any benchmark window, unchanged."""
-    bad = (find_benchmark_text(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0")
-           .select("doc_id").distinct())
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["doc_id"]), "left_anti")
+    """The documents without any benchmark window, unchanged; ids may be null or repeat."""
+    named = docs.withColumn("_row", row_name("doc_id", "text"))
+    bad = (find_benchmark_text(named, read_table(spark, folder, "benchmark"), "_row")
+           .where("n_hit > 0").select("_row").distinct())
+    return named.join(bad, "_row", "left_anti").select(*docs.columns)

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import read_table, shuffles_cleaned, stored
+from rentscope.llm.common import read_table, row_name, shuffles_cleaned, stored
 from rentscope.llm.components import connected_components
 
 BITS = 64
@@ -203,7 +203,15 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    groups = near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Ids may be null or repeat; a null one comes last. Of rows equal in id and text, the one whose
+    other columns are smallest stays.
+    """
+    named = docs.withColumn("_row", row_name("doc_id", "text"))
+    first = stored(near_duplicate_groups(named, "_row").where("_row = component_id")
+                   .groupBy("_row").count().withColumnRenamed("count", "_equal"), "first-rows")
+    found = named.join(first, "_row")
+    equal = (found.where("_equal > 1").groupBy("_row")
+             .agg(F.min(F.struct(*docs.columns)).alias("_least")).select("_least.*"))
+    return found.where("_equal = 1").select(*docs.columns).unionByName(equal)

@@ -47,6 +47,20 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert simhash.near_duplicate_groups(corpus(spark, [])).count() == 0
 
 
+def test_stages_keep_rows_with_null_and_repeated_ids(spark, scratch):
+    a, b, c, d = (" ".join(words(seed, 80)) for seed in (21, 22, 23, 24))
+    docs = corpus(spark, [(None, a), (None, b), (None, b), (1, b), (2, c), (2, c), (2, d), (3, d), (None, None)])
+    got = simhash.drop_near_duplicates(spark, docs, scratch)
+    assert got.columns == docs.columns
+    assert sorted((str(r[0]), str(r[1])) for r in got.collect()) == sorted(
+        [("None", a), ("1", b), ("2", c), ("2", d), ("None", "None")])
+    spark.createDataFrame([(1, b), (2, d)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = contamination.drop_contaminated(spark, docs, scratch)
+    assert got.columns == docs.columns
+    assert sorted((str(r[0]), str(r[1])) for r in got.collect()) == sorted(
+        [("None", a), ("2", c), ("2", c), ("None", "None")])
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect())

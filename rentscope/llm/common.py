@@ -117,6 +117,15 @@ def byte_view(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
+def text_blocks(batch: pa.RecordBatch, text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of about ``size`` bytes of text each; a longer text is a part by itself."""
+    ends = byte_view(batch.column(text))[1][1:]
+    cuts = np.searchsorted(ends, np.arange(0, ends[-1] if len(ends) else 0, size))
+    cuts = np.unique(np.r_[0, cuts, batch.num_rows]).tolist()
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        yield batch.slice(low, high - low)
+
+
 def cut_pieces(data: np.ndarray, offsets: np.ndarray, size: int, step: int, block: int
                ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut every text into pieces of ``size`` bytes, one each ``step`` bytes, until its end.

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rentscope.operators import curate as C
 from rentscope.operators import market as M
+from rentscope.operators.history import price_periods
 from rentscope.plans.curated import curated_store, latest_snapshots
 from rentscope.schema import MONEY_COLUMNS, SEGMENT_COLUMNS
 from rentscope.session import apply_job_conf
@@ -45,6 +46,11 @@ def current_listings(spark: SparkSession, folder: str, run_date: str | None = No
     return read_curated(spark, data, latest_snapshots(spark, data), run_date or today())
 
 
+def listing_price_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The price history of every listing in all snapshots."""
+    return price_periods(read_curated(spark, curated_store(spark, folder)))
+
+
 # ---- the staging and cleaning steps on their own ------------------------------------
 
 def drop_text_columns(spark: SparkSession, folder: str) -> DataFrame:

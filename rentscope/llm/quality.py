@@ -113,18 +113,25 @@ def train_quality_model(examples: DataFrame, text: str = "text", label: str = "q
 
     Rows without text or label teach nothing; with none left there is no model (None).
     """
-    rows = (labelled_sample(examples.where(F.length(text) > 0), label, key, per_label)
-            .select(F.col(label).cast("double").alias("label"), F.col(key).alias("key"),
-                    F.posexplode(text_slices(text, key, SLICES, CHUNK)).alias("at", "slice"))
-            .orderBy("key", "at", "slice").toArrow())
+    return _learn_from(labelled_sample(examples.where(F.length(text) > 0), label, key, per_label)
+                       .select(F.col(label).alias("label"), F.col(key).alias("key"),
+                               F.col(text).alias("text")))
+
+
+def _learn_from(sample: DataFrame) -> ByteConvolution | None:
+    """A model from all rows (label, key, text) of a small sample."""
+    rows = (sample.where(F.length("text") > 0)
+            .select(F.col("label").cast("double"), "key",
+                    text_slices("text", "key", SLICES, CHUNK).alias("slices"))
+            .orderBy("key", "slices", "label").toArrow())
     if not rows.num_rows:
         return None
-    data, offsets = byte_view(rows.column("slice"))
-    chunks = np.zeros((rows.num_rows, CHUNK), np.uint8)
+    data, offsets = byte_view(rows.column("slices").combine_chunks().flatten())
+    chunks = np.zeros((rows.num_rows * SLICES, CHUNK), np.uint8)
     for own, block in cut_pieces(data, offsets, CHUNK, 1 << 40, 4096):
         chunks[own] = block
     model = ByteConvolution()
-    model.learn(chunks.reshape(-1, SLICES, CHUNK), rows.column("label").to_numpy()[::SLICES])
+    model.learn(chunks.reshape(-1, SLICES, CHUNK), rows.column("label").to_numpy())
     return model
 
 
@@ -163,10 +170,16 @@ def keep_good(df: DataFrame, model: ByteConvolution | None, text: str = "text")
 
 
 def fit_on_labelled_documents(docs: DataFrame, labels: DataFrame) -> ByteConvolution | None:
-    """A model from the labelled four fifths of the documents; labels join by document id."""
+    """A model from the labelled four fifths of the documents; labels join by document id.
+
+    The sample is drawn from the labels alone, about ``SAMPLE_PER_LABEL`` ids for each, so that the
+    texts are scanned for these ids and not shuffled.
+    """
     known = labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
-    return train_quality_model(docs.select("doc_id", "text").join(known, "doc_id"))
+    chosen = labelled_sample(known, "quality", "doc_id", SAMPLE_PER_LABEL)
+    return _learn_from(docs.join(F.broadcast(chosen), "doc_id")
+                       .select(F.col("quality").alias("label"), F.col("doc_id").alias("key"), "text"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

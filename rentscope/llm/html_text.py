@@ -18,8 +18,13 @@ from rentscope.llm.common import adam, labelled_sample, read_table, with_columns
 BUCKETS, WIDTH, HIDDEN = 1024, 16, 12
 SAMPLE_PAGES = 300          # pages whose words fill the made-up pages that the model learns from
 TRAINING_PAGES = 1200
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                   re.S)
+SIDE_BY_SIDE = 128          # pages read together, fewer where they are long:
+CELLS = 1 << 18             # blocks that they may have, the longest one's number counted for each
+DEEPEST = 512               # elements nest no deeper, as in browsers
+# No part gives back what it took and none but quoted text runs past a "<", so that a page full of
+# unclosed tags is read once.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]*+\"|'[^']*+')*+)>"
+                   r"|<[!?][^<>]*+>", re.S)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 UNSEEN = {"script", "style", "noscript", "template", "svg", "title", "textarea", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"}
@@ -37,13 +42,13 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
     Unclosed tags end with what they are in. The text of scripts and styles is no block.
     """
     stack: list[tuple[str, tuple[str, ...]]] = []
-    blocks, pieces, at, path = [], [], 0, ()
+    blocks, pieces, at = [], [], 0
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append((path, text))
+            blocks.append((tuple(x for n, names in stack if n not in INLINE for x in names), text))
 
     while True:
         tag = TOKEN.search(page, at)
@@ -66,11 +71,10 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID:
-            if name in CLOSED_BY_NEXT and stack and stack[-1][0] == name:
+            if stack and (len(stack) == DEEPEST or name in CLOSED_BY_NEXT and stack[-1][0] == name):
                 stack.pop()
             own = " ".join("".join(x) for x in NAMES.findall(tag[3])) if tag[3] else ""
             stack.append((name, (name, *re.findall(r"[a-z]+", own.lower()))))
-        path = tuple(x for n, names in stack if n not in INLINE for x in names)
     flush()
     return blocks
 
@@ -262,8 +266,9 @@ def extract_main_text(df: DataFrame, model: BlockReader, page: str = "html") ->
     def texts(pages: list[str | None]) -> Iterator[tuple[int, str]]:
         blocks = [page_blocks(p) if p else [] for p in pages]
         order = sorted((i for i, b in enumerate(blocks) if b), key=lambda i: len(blocks[i]))
-        for low in range(0, len(order), 128):      # pages of like length are read side by side
-            some = order[low:low + 128]
+        while order:                                # pages of like length are read side by side
+            some = order[-max(1, min(SIDE_BY_SIDE, CELLS // len(blocks[order[-1]]))):]
+            del order[-len(some):]
             said = model.main(model.hashed([blocks[i] for i in some]))[0]
             for k, i in enumerate(some):
                 yield i, " ".join(text for (_, text), y in zip(blocks[i], said[:, k].tolist(), strict=False)

@@ -273,3 +273,12 @@ def test_digest_of_no_items_is_that_of_an_empty_string(spark, data_root):
     got = contamination.document_contamination(spark, os.path.join(data_root, "odd"))
     clean = got.where("n_items = 0").select("items_sha256").distinct().collect()
     assert [r[0] for r in clean] == [hashlib.sha256(b"").hexdigest()]
+
+
+def test_broken_and_huge_pages_are_read_once(spark):
+    pages = ["<a" * 500_000, "x<y " * 250_000, "<a '\"" * 200_000, "<div>" * 100_000 + "</b>" * 100_000]
+    assert [len(html_text.page_blocks(p)) for p in pages] == [1, 1, 1, 0]
+    rows = [(0, "<p>word here" * 100_000), *((i, "<p>a b<p>c") for i in range(1, 200))]
+    got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, html string"),
+                                      html_text.BlockReader()).select("page_id", "n_chars").collect()
+    assert len(got) == 200 and len({r[1] for r in got if r[0]}) == 1

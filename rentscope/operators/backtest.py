@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -40,7 +41,9 @@ def fit_until(priced: DataFrame, cutoff: dt.date, store: Callable[[DataFrame, st
     fills = FE.fill_values(FE.fitted_means(rows))
     labels = FE.dictionary_labels(FE.category_dictionary(rows))
     preparation = MO.preparation_stages(fills, labels)
-    forest = next(c for c in MO.default_candidates(MO.max_bins(labels), seed) if c.family == "random_forest")
+    # Typical errors count here, not totals, so predictions stay near the middle of like prices.
+    forest = replace(next(c for c in MO.default_candidates(MO.max_bins(labels), seed)
+                          if c.model_id == "random_forest_2"), keep_total=False)
     fitted = forest.fit(PipelineModel(stages=preparation).transform(rows).select("features", "label"))
     return MO.single_model_pipeline(preparation, fitted), mean
 

@@ -40,7 +40,7 @@ DEFAULT_FOLDS = 3
 def model_store(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED,
                 budget_s: float = DEFAULT_BUDGET_S, max_models: int | None = None) -> str:
     key = current_key(spark, folder)
-    tag = f"seed{seed}-b{int(budget_s)}-m{max_models or 'all'}"
+    tag = f"layout2-seed{seed}-b{int(budget_s)}-m{max_models or 'all'}"
     return work_dir(spark, "models", key, tag)
 
 
@@ -116,15 +116,22 @@ def train(spark: SparkSession, folder: str, budget_s: float = DEFAULT_BUDGET_S,
     pipelines["stacked"] = MO.stacked_pipeline(full_prep, [by_id[b] for b in base_ids], combiner)
     families = spark.createDataFrame(
         [(m, cv[m][0] if m in cv else "stacked") for m in pipelines], "model_id string, family string")
+    PipelineModel(stages=full_prep).transform(test_rows).select(
+        "label", MO.TREE_FEATURES, MO.LINEAR_FEATURES).write.parquet(f"{work}/test_vectors")
+    test_vec = spark.read.parquet(f"{work}/test_vectors")
     scored = None
     for model_id, pm in pipelines.items():
-        s = pm.transform(test_rows).select(F.lit(model_id).alias("model_id"), "label",
-                                           F.col("prediction").cast("double").alias("prediction"))
+        s = PipelineModel(stages=pm.stages[len(full_prep):]).transform(test_vec).select(
+            F.lit(model_id).alias("model_id"), "label", F.col("prediction").cast("double").alias("prediction"))
         scored = s if scored is None else scored.unionByName(s)
     board = MO.rank_models(MO.regression_metrics(scored), families)
     board.write.parquet(f"{work}/leaderboard")
     phase("leaderboard")
     best_id = spark.read.parquet(f"{work}/leaderboard").where("rank = 1").first()["model_id"]
+    # What the model said before it was saved, to hold the saved one against.
+    pipelines[best_id].transform(test_rows).select(
+        *test_rows.columns, F.col("prediction").cast("double").alias("prediction_before")
+    ).write.parquet(f"{work}/held_out")
     pipelines[best_id].write().save(f"{work}/best_model")
     pipelines["stacked"].write().save(f"{work}/stacked_model")
     train_vec.unpersist()
@@ -211,19 +218,14 @@ def segment_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the best model to a new folder, load it back and score the test rows with both."""
+    """The test rows as scored by the best model when it was fitted, and by the saved one.
+
+    The saved model is loaded through a separate session: its folder alone must be enough to score.
+    """
     store = train(spark, folder)
-    in_memory = PipelineModel.load(f"{store}/best_model")
-    target = work_dir(spark, "model_copies", uuid.uuid4().hex)
-    in_memory.write().save(target)
-    # Loaded through a separate session: the folder alone must be enough to score.
-    loaded = PipelineModel.read().session(spark.newSession()).load(target)
-    rows = test_rows(spark, folder)
-    before = in_memory.transform(rows).select(
-        *rows.columns, F.col("prediction").cast("double").alias("prediction_before"))
-    after = loaded.transform(before)
-    return after.select("id", "prediction_before",
-                        F.col("prediction").cast("double").alias("prediction_after"))
+    loaded = PipelineModel.read().session(spark.newSession()).load(f"{store}/best_model")
+    return loaded.transform(spark.read.parquet(f"{store}/held_out")).select(
+        "id", "prediction_before", F.col("prediction").cast("double").alias("prediction_after"))
 
 
 # ---- preparation queries -------------------------------------------------------------------

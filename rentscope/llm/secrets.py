@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentscope.llm.common import read_table, stored
+from rentscope.llm.common import labelled_sample, read_table, stored
 
 # kind, pattern, group that holds the value, characters it must have
 KINDS = [
@@ -18,8 +18,17 @@ KINDS = [
 ]
 IDENTIFIER = r"[A-Za-z0-9_+/=-]{16,}"   # what the character models judge
 FIRST, LETTERS = 33, 94                 # printable ASCII
-PRIOR = 200.0   # pairs that the second character's own frequency counts for: a lone secret among the
-                # ordinary samples must not explain itself
+PRIOR = 0.05            # weight of the second character's own frequency against that of the pair
+SAMPLE_TEXTS = 2000     # texts whose words make up the ordinary samples, about
+# Words that identifiers use everywhere, for corpora without prose, and how often they are joined.
+COMMON_WORDS = ("base build cache check client code config content count create data default end error event "
+                "field file filter find first from get group handler image index input item key last line "
+                "list load local main model name node number object output page path query read request "
+                "result run save server set size source start state status string table test text the time "
+                "token type update user value version view with write").split()
+COMMON_SAMPLES = 1000
+# Three neighbouring words; parts of longer strings are none.
+PLAIN_WORDS = r"(?<![A-Za-z0-9_+/=-])[A-Za-z]{2,12}(?:[\s.,;:!?]{1,3}[A-Za-z]{2,12}){2}(?![A-Za-z0-9_+/=-])"
 MIN_EVIDENCE = 12.0                     # log of how much likelier a string must be as a random one
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
@@ -58,11 +67,12 @@ def train_character_models(samples: DataFrame, value: str = "value", secret: str
     """How much likelier each character follows another in random strings than in identifiers.
 
     Two Markov models of first order, one for each label of the samples, as the log of their ratio
-    for each pair of printable characters. Pairs are counted by Spark; at most 2 x 94 x 94 counts
-    come to the driver. A pair seldom seen is judged by how common its second character is; without
-    samples of a label its model is even.
+    for each pair of printable characters. Each string counts once. Pairs are counted by Spark; at
+    most 2 x 94 x 94 counts come to the driver. A pair seldom seen is judged by how common its second
+    character is; without samples of a label its model is even.
     """
     v = F.col(value)
+    samples = samples.select(value, secret).distinct()
     steps = F.when(F.length(v) > 1, F.sequence(F.lit(1), F.length(v) - 1)).otherwise(F.array())
     counts = {(r[0], r[1]): r[2] for r in samples.where(v.isNotNull()).select(
         F.col(secret).alias("s"), F.explode_outer(F.transform(steps, lambda i: _step(v, i))).alias("p")
@@ -73,12 +83,46 @@ def train_character_models(samples: DataFrame, value: str = "value", secret: str
                    for b in range(LETTERS)]
         for a in range(LETTERS):
             row = [counts.get((s, a * LETTERS + b), 0) for b in range(LETTERS)]
-            chance[s, a] = [(row[b] + PRIOR * follows[b] / sum(follows)) / (sum(row) + PRIOR)
+            prior = 1 + PRIOR * sum(row)
+            chance[s, a] = [(row[b] + prior * follows[b] / sum(follows)) / (sum(row) + prior)
                             for b in range(LETTERS)]
     return [math.log(x / y) for a in range(LETTERS)
             for x, y in zip(chance[True, a], chance[False, a], strict=True)]
 
 
+def labelled_strings(df: DataFrame, key: str, text: str) -> DataFrame:
+    """(value, is_secret): ordinary identifiers and random strings to learn from.
+
+    Ordinary ones are neighbouring words of about ``SAMPLE_TEXTS`` texts and some common words, three
+    at a time, joined in the usual ways or followed by a number. Long strings of the texts are never among them, so
+    however many secrets a corpus holds, none is learnt as ordinary. Random ones are digests of
+    these, written in the usual alphabets.
+    """
+    some = labelled_sample(df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.lit(1).alias("all")),
+                           "all", "key", SAMPLE_TEXTS)
+    three = some.select(F.explode(F.regexp_extract_all("text", F.lit(PLAIN_WORDS), F.lit(0))).alias("w"))
+    known = F.array(*[F.lit(w) for w in COMMON_WORDS])
+    three = three.unionByName(df.sparkSession.range(COMMON_SAMPLES).select(F.array_join(F.array(*[
+        F.get(known, F.pmod(F.hash("id", F.lit(i)), F.lit(len(COMMON_WORDS)))) for i in range(3)]), " ").alias("w"))
+    ).distinct()
+
+    def joined(by: str) -> Column:
+        return F.regexp_replace("w", r"[^A-Za-z]+", by)
+
+    way = F.pmod(F.hash("w"), F.lit(8))
+    ordinary = three.select(
+        F.when(way < 3, joined("_")).when(way == 3, joined("-")).when(way == 4, F.upper(joined("_")))
+        .when(way == 5, joined("/")).when(way == 6, F.replace(F.initcap(joined(" ")), F.lit(" "), F.lit("")))
+        .otherwise(F.concat(joined("_"), F.lit("_"), F.abs(F.xxhash64("w")).cast("string"))).alias("value"))
+    digest = F.sha2("value", 256)
+    letters = F.regexp_replace(F.base64(F.unhex(digest)), "=", "")
+    way = F.pmod(F.hash("value"), F.lit(6))
+    random = ordinary.select(F.when(way < 3, letters).when(way == 3, F.upper(letters))
+                             .when(way == 4, F.lower(letters)).otherwise(digest).alias("value"))
+    return ordinary.withColumn("is_secret", F.lit(False)).unionByName(
+        random.withColumn("is_secret", F.lit(True)))
+
+
 def evidence(value: Column, ratio: list[float]) -> Column:
     """The log-likelihood ratio of a string: random against ordinary."""
     table = F.split(F.lit(" ".join(f"{x:.3f}" for x in ratio)), " ").cast("array<double>")
@@ -95,20 +139,16 @@ def scan_for_secrets(df: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     ``base`` has the matches of the known forms (``KINDS``). ``spans`` adds strings of kind
     ``random``: long identifiers apart from those that character models call random rather than
-    ordinary. The models learn from the corpus itself: the values found by known forms are the
-    random samples, the other long identifiers the ordinary ones.
-    A null or empty text has no spans; equal rows get equal results; other columns are dropped.
+    ordinary. What is ordinary they learn from the corpus's own words (``labelled_strings``).
+    A null or empty text has no spans; equal rows get equal results; other columns are dropped; an
+    empty table gives no rows.
     """
     found = stored(df.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text")).select(
         key, F.array_sort(F.concat(*[matches(F.col("text"), i, *k) for i, k in enumerate(KINDS)])
                           ).alias("base"),
         matches(F.col("text"), len(KINDS), "random", IDENTIFIER, 0, 16).alias("long")), "spans")
     found = found.withColumn("long", F.filter("long", lambda s: _apart(s, F.col("base"))))
-    samples = found.select(F.explode(F.concat(
-        F.transform("base", lambda s: F.struct(s["value"].alias("value"), F.lit(True).alias("is_secret"))),
-        F.transform("long", lambda s: F.struct(s["value"].alias("value"), F.lit(False).alias("is_secret")))
-    )).alias("s")).select("s.*")
-    ratio = train_character_models(samples)
+    ratio = train_character_models(labelled_strings(df, key, text))
     random = F.filter("long", lambda s: evidence(s["value"], ratio) > MIN_EVIDENCE)
     return found.select(key, "base", F.array_sort(F.concat("base", random)).alias("spans"))
 

@@ -219,6 +219,24 @@ def test_secrets_equal_a_plain_scan_and_random_strings_are_added(spark):
     assert not any(s["kind"] == "random" for i in range(60) for s in got[i]["spans"])
 
 
+@pytest.mark.parametrize("share", [0.01, 0.33])
+def test_random_strings_are_found_however_many_there_are(spark, share):
+    rng = random.Random(8)
+    names = words(9, 80, "aeiounrstldmc")
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys, texts = set(), []
+    for i in range(1500):                   # the keys are made up for the test
+        value = rng.choice("_-/").join(rng.choices(names, k=6))
+        if i % 100 < 100 * share:
+            value = "".join(rng.choices(letters, k=rng.choice([20, 32, 40])))
+            keys.add(value)
+        texts.append((i, " ".join([*rng.choices(names, k=12), value, rng.choice(names)])))
+    found = {s["value"] for r in secrets.scan_for_secrets(corpus(spark, texts)).collect()
+             for s in r["spans"] if s["kind"] == "random"}
+    assert len(found & keys) >= 0.9 * len(keys) and len(found - keys) <= 15
+    assert secrets.scan_for_secrets(corpus(spark, [])).count() == 0
+
+
 def test_line_rules_keep_prose_and_reject_clutter(spark):
     prose = "\n".join(" ".join(words(i, 20)) + "." for i in range(5))
     menu = "\n".join(" | ".join(words(i, 20)) for i in range(5))

@@ -60,7 +60,8 @@ class WordTokens:
         letters = word.rstrip(b"!#$%&*,.:;?|")
         if letters and len(letters) < len(word):
             signs = word[len(letters):]
-            if letters.decode()[-1].isalpha():
+            last = letters.decode()[-1]
+            if last.isalpha() and len(last.lower()) == 1:       # else it ends in an accent, which joins
                 return ((self.known.get(letters) or self._learn(letters))
                         + (self.known.get(signs) or self._learn(signs)))
         text = word.decode()

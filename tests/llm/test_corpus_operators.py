@@ -202,6 +202,16 @@ def test_plan_stays_near_the_bound():
     assert max(ends.values()) <= 1.01 * sum(n * c for n, c in counts.items()) / 2048 + 1
 
 
+def test_ids_of_odd_words_equal_the_tokenizer():
+    path, rng = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), random.Random(6)
+    texts = ["TÜRKİ. İ, İİ! aİ;b", *("".join(rng.choices("aZİßéÉĲŉǅΣ1.,;:!?*$ ", k=rng.randint(1, 12)))
+                                     for _ in range(4000))]
+    with open(path) as f:
+        got = packing.WordTokens(f.read()).encode(texts)
+    want = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(g, "<u4").tolist() for g in got] == want
+
+
 def test_secrets_equal_a_plain_scan_and_random_strings_are_added(spark):
     rng = random.Random(5)
     key = "".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40))

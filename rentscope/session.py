@@ -58,7 +58,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 # Part of every stored table's folder; raised when code writes a store differently than before.
-STORE_LAYOUT = 2
+STORE_LAYOUT = 3
 
 
 def table_key(spark: SparkSession, *paths: str) -> str:

@@ -73,3 +73,53 @@ def test_a_new_session_works_only_on_what_landed_since(spark, scratch):
     new = set(more["files"]) - set(first["files"])
     assert new and all(f"/dataset={dataset}/" in f and day in f for f in new)
     assert not set(first["files"]) - set(more["files"])
+
+
+def test_a_snapshot_that_lands_in_pieces_is_staged_whole(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from rentscope.operators.curate import stage
+    from rentscope.plans.refresh import stage_snapshots_into
+    from rentscope.sources.staged_text import read_staged
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/listings_raw.parquet")
+    older, newer = sorted(r[0] for r in raw.where(F.col("source_file").like("%/%")).groupBy("source_file")
+                          .count().where("count > 3").select("source_file").collect()
+                          if r[0].split("/")[1] == raw_dataset(raw))[-2:]
+    prior = spark.read.parquet(f"{data_dir('sf0.001')}/snapshot_manifest.parquet").limit(0)
+    landed, store = f"{scratch}/landed", f"{scratch}/store"
+    half = F.pmod(F.xxhash64("id"), F.lit(2))
+
+    def land_and_stage(lines):
+        lines.coalesce(1).write.mode("append").parquet(landed)
+        manifest = stage_snapshots_into(spark, spark.read.parquet(landed), prior, store)
+        zones = {str(r["snapshot_date"]): r["zone"] for r in manifest.collect()}
+        want = stage(spark.read.parquet(landed))
+        got = read_staged(spark, f"{store}/text")
+        key = ["id", "price", "scrape_id"]
+        assert sorted(map(str, got.select(*key).collect())) == sorted(map(str, want.select(*key).collect()))
+        return zones
+
+    first = land_and_stage(raw.where((F.col("source_file") == older) & (half == 0)))
+    assert list(first.values()) == ["staging"]
+    land_and_stage(raw.where((F.col("source_file") == older) & (half == 1)))
+    # The next date takes over while a last piece of the one before still lands.
+    both = land_and_stage(raw.where(F.col("source_file").isin(older, newer)))
+    assert [both[d] for d in sorted(both)] == ["archive", "staging"]
+    stamp = {f.path for f in files_below(store)}
+    stage_snapshots_into(spark, spark.read.parquet(landed), prior, store)
+    assert {f.path for f in files_below(store)} == stamp
+
+
+def raw_dataset(raw):
+    """A dataset with several snapshots."""
+    from pyspark.sql import functions as F
+    return (raw.groupBy(F.split("source_file", "/")[1].alias("d")).agg(F.count_distinct("source_file").alias("n"))
+            .orderBy(F.desc("n"), "d").first()["d"])
+
+
+def files_below(folder):
+    for entry in os.scandir(folder):
+        if entry.is_dir():
+            yield from files_below(entry.path)
+        else:
+            yield entry

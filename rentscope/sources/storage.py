@@ -43,6 +43,12 @@ def move(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, d))
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """Size and change time of a file or folder (recursive size), or '' if it is absent."""
     fs, p = _fs(spark, path)
@@ -96,23 +102,28 @@ def write_marker(spark: SparkSession, path: str, text: str = "done") -> None:
 HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
-def publish(spark: SparkSession, staging: str, final: str) -> None:
+def publish(spark: SparkSession, staging: str, final: str) -> bool:
     """Make a folder written at ``staging`` visible at ``final`` by one rename.
 
     If ``final`` already exists (another run published first), the staging copy, which
-    this run created, is removed and the existing folder is kept.
+    this run created, is removed, the existing folder is kept and the answer is False.
     """
     fs, s = _fs(spark, staging)
     _, f = _fs(spark, final)
     if fs.exists(f):
         fs.delete(s, True)
-        return
+        return False
     fs.mkdirs(f.getParent())
-    if not fs.rename(s, f):
-        if fs.exists(f):
-            fs.delete(s, True)
-        else:
-            raise RuntimeError(f"could not publish {staging} as {final}")
+    renamed = fs.rename(s, f)
+    # Renaming onto a folder that appeared since the check above moves this one into it.
+    _, inside = _fs(spark, f"{final}/{s.getName()}")
+    for lost in (inside, s):
+        if fs.exists(lost) and fs.exists(f):
+            fs.delete(lost, True)
+            return False
+    if not renamed:
+        raise RuntimeError(f"could not publish {staging} as {final}")
+    return True
 
 
 def list_partitions(spark: SparkSession, root: str, depth: int) -> list[dict[str, str]]:

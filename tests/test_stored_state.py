@@ -110,6 +110,36 @@ def test_a_snapshot_that_lands_in_pieces_is_staged_whole(spark, scratch):
     assert {f.path for f in files_below(store)} == stamp
 
 
+def test_two_runs_at_once_both_stay_in_the_manifest(spark, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from rentscope.plans import refresh
+    from rentscope.sources.staged_text import read_staged
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/listings_raw.parquet")
+    dates = sorted(r[0] for r in raw.select("source_file").distinct().collect()
+                   if r[0].split("/")[1] == raw_dataset(raw))[-3:]
+    prior = spark.read.parquet(f"{data_dir('sf0.001')}/snapshot_manifest.parquet").limit(0)
+    slow, fast, store = f"{scratch}/slow", f"{scratch}/fast", f"{scratch}/store"
+    raw.where(F.col("source_file").isin(dates[:2])).write.parquet(slow)
+    raw.where(F.col("source_file").isin(dates[1:])).write.parquet(fast)
+    commit, tries = refresh.commit_manifest, []
+
+    def outrun(*args):
+        tries.append(args[-1])
+        if len(tries) == 1:     # the other run stages and commits while this one is about to
+            refresh.stage_snapshots_into(spark, spark.read.parquet(fast), prior, store)
+        return commit(*args)
+
+    monkeypatch.setattr(refresh, "commit_manifest", outrun)
+    manifest = refresh.stage_snapshots_into(spark, spark.read.parquet(slow), prior, store).collect()
+    assert tries == [1, 1, 2]
+    zones = {str(r["snapshot_date"]): r["zone"] for r in manifest}
+    assert [zones[d] for d in sorted(zones)] == ["archive", "archive", "staging"]
+    staged = read_staged(spark, f"{store}/text")
+    assert staged.count() == raw.where(F.col("source_file").isin(dates)).count()
+    assert {(str(r[0]), r[1]) for r in staged.select("snapshot_date", "zone").distinct().collect()} == set(zones.items())
+
+
 def raw_dataset(raw):
     """A dataset with several snapshots."""
     from pyspark.sql import functions as F

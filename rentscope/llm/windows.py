@@ -67,13 +67,13 @@ def _least(words: Words, run: int, window: int) -> np.ndarray:
     return least
 
 
-def _stretches(words: Words, window: int, full: np.ndarray
+def _stretches(words: Words, window: int, buckets: int, full: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Consecutive windows with the same minimiser: (first window, last window, bucket).
 
     The minimiser is the smallest hash of a pair of neighbouring words in the window; if its bucket
-    is ``full``, that of a longer run, and at last the hash of the whole window. ``full`` has the
-    buckets of these three, one after the other. Equal windows have the same bucket.
+    is ``full``, that of a longer run, and at last the hash of the whole window. Each of these three
+    has ``buckets`` numbers, one after the other. Equal windows have the same bucket.
     """
     n = len(words.start) - window + 1
     if n <= 0:
@@ -81,12 +81,11 @@ def _stretches(words: Words, window: int, full: np.ndarray
     valid = np.flatnonzero(words.text[:n] == words.text[window - 1:])
     if not len(valid):
         return (np.zeros(0, np.int64),) * 3
-    buckets = len(full) // (len(RUNS) + 1)
     least, bucket, moved = np.zeros(len(valid), np.uint64), np.zeros(len(valid), np.int64), slice(None)
     for i, run in enumerate((*RUNS, window)):
         least[moved] = _least(words, min(run, window), window)[valid[moved]]
         bucket[moved] = (least[moved] % np.uint64(buckets)).astype(np.int64) + i * buckets
-        moved = np.flatnonzero(full[bucket])
+        moved = np.flatnonzero(np.isin(bucket, full))
         if not len(moved):
             break
     new = np.r_[True, (valid[1:] != valid[:-1] + 1) | (words.text[valid[1:]] != words.text[valid[:-1]])
@@ -104,35 +103,43 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def _full_buckets(rows: DataFrame, window: int, buckets: int) -> np.ndarray:
-    """Which buckets of each of ``RUNS`` would get over ``FULL_BYTES`` of text.
+    """The numbers of the buckets that would get over ``FULL_BYTES`` of text.
 
-    A common pair of words draws a fixed share of any corpus into its bucket. Each task adds up its
-    own text; only the numbers of full buckets come to the driver. Those of whole windows never
-    count as full: a block of texts sends equal windows there once.
+    A common pair of words draws a fixed share of any corpus into its bucket. One pass adds up the
+    text by word pair; if that fills buckets, another adds up what moves on to longer runs. Only the
+    numbers of full buckets come to the driver. Those of whole windows never count as full: a block
+    of texts sends equal windows there once.
     """
+    full = np.zeros(0, np.int64)
+    for i in range(len(RUNS)):
+        found = rows.select("text").mapInArrow(_bucket_sizes(window, buckets, full, i * buckets),
+                                               "bucket bigint, size bigint")
+        new = [r[0] for r in found.groupBy("bucket").agg(F.sum("size").alias("size"))
+               .where(F.col("size") > FULL_BYTES).collect()]
+        if not new:
+            break
+        full = np.r_[full, np.array(new, np.int64)]
+    return full
+
+
+def _bucket_sizes(window: int, buckets: int, full: np.ndarray, least: int):
+    """For each block of texts, the bytes that go to each bucket from number ``least`` on."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(RUNS) + 1) * buckets, np.int64)
         for batch in batches:
             for part in _blocks(batch):
                 words = Words(*byte_view(part.column("text")))
-                for i in range(len(RUNS)):
-                    first, last, bucket = _stretches(
-                        words, window, np.arange(len(total)) < i * buckets)
-                    if len(first):
-                        size = words.end[last + window - 1] - words.start[first] + 1
-                        total += np.bincount(bucket, size, len(total)).astype(np.int64)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])],
-                                         names=["bucket", "size"])
-
-    full = np.zeros((len(RUNS) + 1) * buckets, bool)
-    full[[r[0] for r in rows.select("text").mapInArrow(run, "bucket bigint, size bigint")
-          .groupBy("bucket").agg(F.sum("size").alias("size"))
-          .where(F.col("size") > FULL_BYTES).collect()]] = True
-    return full
+                first, last, bucket = _stretches(words, window, buckets, full)
+                own = bucket >= least
+                first, last = first[own], last[own]
+                some, at = np.unique(bucket[own], return_inverse=True)
+                size = np.bincount(at, words.end[last + window - 1] - words.start[first] + 1, len(some))
+                yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(size.astype(np.int64))],
+                                                 names=["bucket", "size"])
+
+    return run
 
 
-def _pack(rows: DataFrame, window: int, full: np.ndarray) -> DataFrame:
+def _pack(rows: DataFrame, window: int, buckets: int, full: np.ndarray) -> DataFrame:
     """Every stretch of windows as one string in the bucket of its minimiser.
 
     Within a block of texts, of equal strings only those of the smallest key travel. Where the
@@ -145,7 +152,7 @@ def _pack(rows: DataFrame, window: int, full: np.ndarray) -> DataFrame:
 
     def block(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Words(*byte_view(batch.column("text")))
-        first, last, bucket = _stretches(words, window, full)
+        first, last, bucket = _stretches(words, window, buckets, full)
         if not len(first):
             return
         text = words.text[first]
@@ -165,7 +172,7 @@ def _pack(rows: DataFrame, window: int, full: np.ndarray) -> DataFrame:
         known = np.zeros(len(first), bool)
         known[order[later[np.array(same, bool)]]] = True
         spread = np.bitwise_xor.reduce(whole) ^ np.uint64(int(key[0]) & 0xFFFFFFFF)
-        bucket[known] = -1 - int(spread % np.uint64(len(full)))
+        bucket[known] = -1 - int(spread % np.uint64((len(RUNS) + 1) * buckets))
         order = np.argsort(bucket, kind="stable")
         begin = np.flatnonzero(np.r_[True, bucket[order[1:]] != bucket[order[:-1]]])
         a, b = a.tolist(), b.tolist()
@@ -229,7 +236,8 @@ def remove_repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "tex
     word goes if any window over it also starts in a row with a smaller key. All windows are judged
     on the texts as given. The words left are joined by one space. ``key`` is a whole number.
     Windows travel in stretches that share a minimiser, as one string, to the bucket of that
-    minimiser, which longer runs of words split if it gets too much; there they are sorted by hash and equal ones compared byte by byte.
+    minimiser, which longer runs of words split if it gets too much; there they are sorted by hash
+    and equal ones compared byte by byte.
     A null text has no words. Rows that repeat a key take nothing from each other; a row with a
     null key neither takes nor loses words. An empty table gives no rows.
     """
@@ -237,8 +245,8 @@ def remove_repeated_windows(df: DataFrame, key: str = "doc_id", text: str = "tex
                      F.pmod(F.xxhash64(text), F.lit(1 << 31)).alias("row_mark"))
     used = rows.where("row_key is not null and text is not null")
     size = used.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    full = _full_buckets(used, window, size // BUCKET_BYTES + 1)
-    found = _pack(used, window, full).groupBy("bucket").applyInArrow(
+    buckets = size // BUCKET_BYTES + 1
+    found = _pack(used, window, buckets, _full_buckets(used, window, buckets)).groupBy("bucket").applyInArrow(
         _repeated(window), "key_d bigint, mark_d bigint, a bigint, b bigint")
     with shuffles_cleaned(df.sparkSession):     # the packed text is larger than the input
         cuts = stored(found.groupBy("key_d", "mark_d").agg(

@@ -127,6 +127,11 @@ def test_weights_of_the_stack_are_never_negative(spark):
     assert error < scores["best"]
 
 
+def test_forests_remember_the_node_of_each_row(spark):
+    forests = [c.estimator() for c in MO.default_candidates(64) if c.family == "random_forest"]
+    assert forests and all(f.getCacheNodeIds() for f in forests)
+
+
 def test_search_with_a_fixed_count_is_repeatable(spark):
     rows = [(i, float(i % 7), float(i % 3), float(10 + 3 * (i % 7) + (i % 3)), i % 3)
             for i in range(60)]

@@ -7,6 +7,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from rentscope.llm.common import map_batches, read_table, stored
 GROUPS = 96             # groups of equally many large pieces, each rounded up to its longest
 SMALL_SHARE = 2.2       # pieces under this part (1 / 2.2) of a sequence are small
 CACHED_WORDS = 500_000  # words whose ids a task remembers, about
+ENCODED_TOGETHER = 3_000_000    # characters of texts encoded in one go, about
 RANKED_TOGETHER = 200_000   # pieces of one length that one task numbers, about
 
 
@@ -60,19 +62,41 @@ class WordTokens:
         letters = word.rstrip(b"!#$%&*,.:;?|")
         if letters and len(letters) < len(word):
             signs = word[len(letters):]
-            last = letters.decode()[-1]
-            if last.isalpha() and len(last.lower()) == 1:       # else it ends in an accent, which joins
+            if letters.isalpha() or self._ends_plainly(letters):
                 return ((self.known.get(letters) or self._learn(letters))
                         + (self.known.get(signs) or self._learn(signs)))
-        text = word.decode()
-        if text.isalpha() and max(text) < "\u0100":     # no accent to join, no odd lower case
-            ids = [t.id for t in self.model.tokenize(
-                text.lower().encode().decode("latin-1").translate(self.written))]
+        if word.isalpha():      # bytes: A to Z alone, which byte-level vocabularies write as they are
+            ids = [t.id for t in self.model.tokenize(word.lower().decode())]
         else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.known[word] = got = np.array(ids, "<u4").tobytes()
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0100":     # no accent to join, no odd lower case
+                ids = [t.id for t in self.model.tokenize(
+                    text.lower().encode().decode("latin-1").translate(self.written))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.known[word] = got = pack(f"<{len(ids)}I", *ids)
         return got
 
+    @staticmethod
+    def _ends_plainly(letters: bytes) -> bool:
+        """Whether the last character is a letter that lower case leaves one: else it ends in an
+        accent, which joins the signs behind it."""
+        last = letters.decode()[-1]
+        return last.isalpha() and len(last.lower()) == 1
+
+
+def portions(texts: list[str], size: int = ENCODED_TOGETHER) -> Iterator[tuple[int, list[str]]]:
+    """Neighbouring texts of about ``size`` characters together, each lot with its first position.
+
+    The more texts are encoded in one go, the fewer words are looked up again.
+    """
+    low = held = 0
+    for high, text in enumerate(texts, 1):
+        held += len(text)
+        if held >= size or high == len(texts):
+            yield low, texts[low:high]
+            low, held = high, 0
+
 
 def token_pieces(df: DataFrame, definition: str, key: str, text: str, length: int, end_id: int
                  ) -> DataFrame:
@@ -83,8 +107,8 @@ def token_pieces(df: DataFrame, definition: str, key: str, text: str, length: in
             texts = [t or "" for t in batch.column(text).to_pylist()]
             rows = [(low + i, at // length, at, min(length, len(ids) // 4 - at),
                      zlib.crc32(ids[4 * at:4 * (at + length)]))
-                    for low in range(0, len(texts), 200)
-                    for i, ids in enumerate(x + end for x in tokens.encode(texts[low:low + 200]))
+                    for low, some in portions(texts)
+                    for i, ids in enumerate(x + end for x in tokens.encode(some))
                     for at in range(0, len(ids) // 4, length)]
             own, piece, start, size, crc = zip(*rows, strict=True) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(

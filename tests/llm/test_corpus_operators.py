@@ -168,6 +168,12 @@ def test_a_line_repeated_in_a_row_leaves_one_passage(spark):
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: "a\na\nb", 2: "\n\nc\nd"}
 
 
+def test_short_texts_are_encoded_together_and_long_ones_apart():
+    texts = ["ab", "", "cd", "e" * 9, "f", ""]
+    assert list(packing.portions(texts, 4)) == [(0, ["ab", "", "cd"]), (3, ["e" * 9]), (4, ["f", ""])]
+    assert list(packing.portions([], 4)) == []
+
+
 def test_packing_is_gapless_and_ids_come_back(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = TEXTS + [(20, "Don't stop. <|endoftext|> J̌ ǰ x́ 12,3%%% Σς &&&")]

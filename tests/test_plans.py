@@ -44,3 +44,8 @@ def test_partial_aggregation_before_shuffle(spark):
     folder = data_dir("sf0.001")
     text = plan_text(M.segment_average_price(listings.current_listings(spark, folder)))
     assert "partial_avg" in text and "partial_count" in text
+
+
+def test_cleaning_is_split_into_methods_that_the_jvm_compiles(spark):
+    listings.raw_lines(spark, data_dir("sf0.001"))
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000

@@ -5,6 +5,7 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from rentscope.operators import features as FE
@@ -147,6 +148,31 @@ def test_search_with_a_fixed_count_is_repeatable(spark):
     assert len(s1) >= 1 and s1 == s2
 
 
+def test_out_of_fold_predictions_stand_side_by_side(spark):
+    class Constant:
+        def __init__(self, value):
+            self.value = value
+
+        def stages(self, prediction_col):
+            return [SQLTransformer(statement=f"SELECT *, {self.value} AS `{prediction_col}` FROM __THIS__")]
+
+    train = spark.createDataFrame([(i, 10.0, i % 2) for i in range(6)], "row_id long, label double, fold int")
+    fitted = [MO.Fitted(MO.Candidate(name, name, "", None), None, [Constant(base), Constant(base + 1)])
+              for name, base in [("a", 8), ("b", 20)]]
+    oof = MO.out_of_fold(train, fitted, 2)
+    assert sorted(map(tuple, oof.collect())) == [
+        (i, 10.0, i % 2, 8.0 + i % 2, 20.0 + i % 2) for i in range(6)]
+    scores = {r.model_id: r.cv_rmse for r in MO.cv_scores(oof, fitted).collect()}
+    assert scores == pytest.approx({"a": math.sqrt(2.5), "b": math.sqrt(110.5)})
+
+
+def test_a_stack_that_ranks_first_is_saved_once(spark, folder):
+    import os
+    store = training.train(spark, folder)
+    best = training.top_models(spark, folder, k=1).first().model_id
+    assert set(os.listdir(f"{store}/models".replace("file:", ""))) == {best, "stacked"}
+
+
 def test_regression_metrics_rmsle_null_below_minus_one(spark):
     df = spark.createDataFrame([("m", 1.0, 2.0), ("m", -1.0, 0.0), ("n", 1.0, 1.0)],
                                "model_id string, label double, prediction double")
